@@ -1,10 +1,10 @@
-"""Seeded, portable pseudo-random numbers as column expressions.
+"""Seeded pseudo-random numbers as column expressions.
 
-Spark's ``rand(seed)`` depends on how the data is partitioned, and its ``hash`` differs from
-other engines'.  Random draws here are instead a pure function of their inputs: the first
-eight hex digits of ``md5(concat_ws(':', parts))`` read as an unsigned 32-bit integer.  The
-same seed gives the same initial vectors and the same buckets however the data is split,
-and the same formula can be written in plain SQL to check the results.
+Spark's ``rand(seed)`` depends on how the data is partitioned, so a re-run on a different
+cluster, or a retried task, could draw other numbers.  Random draws here are instead a pure
+function of their inputs: Spark's built-in 64-bit xxHash of a tag, the side, the seed, the
+iteration or component and the index.  The same seed gives the same initial vectors and the
+same buckets however the data is split, and the expression stays inside generated code.
 """
 
 from __future__ import annotations
@@ -12,24 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_POW_32 = float(2**32)
+TWO_POW_53 = float(2**53)
 
 
 def _part(p) -> Column:
     if isinstance(p, Column):
-        return p.cast("string")
-    return F.lit(str(p))
+        return p
+    return F.lit(p)
 
 
 def seeded_hash(*parts) -> Column:
-    """Unsigned 32-bit hash of the parts joined by ':' (first 8 hex digits of their md5)."""
-    key = F.concat_ws(":", *[_part(p) for p in parts])
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+    """Signed 64-bit xxHash of the parts."""
+    return F.xxhash64(*[_part(p) for p in parts])
 
 
 def uniform01(*parts) -> Column:
-    """A value uniform on [0, 1) drawn from the parts."""
-    return seeded_hash(*parts) / F.lit(TWO_POW_32)
+    """A value uniform on [0, 1) drawn from the parts (the top 53 bits of the hash)."""
+    return F.shiftrightunsigned(seeded_hash(*parts), 11).cast("double") / F.lit(TWO_POW_53)
 
 
 def bucket(num_buckets: int, *parts) -> Column:
@@ -45,9 +44,9 @@ def block_of(side: str, idx: Column, blocks: int, seed: int, iteration) -> Colum
     """
     if blocks == 1:
         return F.lit(0)
-    return bucket(blocks, "block", side, seed, iteration, idx)
+    return bucket(blocks, "block", side, seed, iteration, idx.cast("bigint"))
 
 
 def init_value(side: str | Column, idx: Column, seed: int, component) -> Column:
     """Initial factor value of one component of one vector, uniform on [0, 1)."""
-    return uniform01("init", side, seed, idx, component)
+    return uniform01("init", side, seed, idx.cast("bigint"), component)
