@@ -177,12 +177,6 @@ ENCODED_RATINGS_SQL = (
     "JOIN u ON v.user_id = u.id JOIN i ON v.item_id = i.id"
 )
 
-DECODE_INDEXED_FACTORS_SQL = (
-    "SELECT side, id, [CAST(idx AS DOUBLE), idx + 0.5] AS features FROM ("
-    + RATING_ID_DICTIONARY_SQL
-    + ")"
-)
-
 RATING_COUNTS_SQL = (
     VALID_RATINGS_CTE
     + "SELECT 'user' AS side, user_id AS id, count(*) AS n_ratings FROM valid GROUP BY user_id "
