@@ -20,41 +20,51 @@ SIDES = ("user", "item")
 SIDE_COLUMN = {"user": "user_id", "item": "item_id"}
 
 
-def dense_index(df: DataFrame, order_cols, idx_col: str = "idx", start: int = 0):
+def dense_index(
+    df: DataFrame, order_cols, idx_col: str = "idx", start: int = 0, group_col: str | None = None
+):
     """Number the rows of ``df`` densely from ``start`` in the order of ``order_cols``.
 
-    Returns ``(numbered, row_count)``.  The order columns must not tie.  The work is spread
-    over ``spark.sql.shuffle.partitions`` range partitions; only one count per partition
-    reaches the driver.
+    With ``group_col`` the numbering restarts at ``start`` for every value of that column
+    (which is then sorted first), so several dictionaries are numbered in one pass.
+    Returns ``(numbered, counts)``: counts is the row total, or a dict of totals per group.
+    The order columns must not tie within a group.  The work is spread over
+    ``spark.sql.shuffle.partitions`` range partitions; only one count per partition and
+    group reaches the driver.
     """
     spark = df.sparkSession
     if isinstance(order_cols, str):
         order_cols = [order_cols]
+    keys = ([group_col] if group_col else []) + list(order_cols)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     tagged = materialize(
         ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
             "_mid", F.monotonically_increasing_id()
         )
     )
+    grp = F.col(group_col) if group_col else F.lit(0)
     sizes = sorted(
-        (r["_pid"], r["n"], r["m0"])
-        for r in tagged.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("m0"))
+        (r["_pid"], r["_m0"], r["_g"], r["_n"])
+        for r in tagged.groupBy("_pid", grp.alias("_g"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
         .collect()
     )
-    offsets, running = [], start
-    for pid, n, m0 in sizes:
-        offsets.append((pid, running - m0))
-        running += n
-    total = running - start
+    running, offsets = {}, []
+    for pid, m0, g, n in sizes:
+        before = running.get(g, start)
+        offsets.append((pid, g, before - m0))
+        running[g] = before + n
+    totals = {g: v - start for g, v in running.items()}
     if not offsets:
-        return tagged.drop("_pid", "_mid").withColumn(idx_col, F.lit(None).cast("bigint")), 0
-    shift = spark.createDataFrame(offsets, "_pid int, _shift bigint")
-    numbered = tagged.join(F.broadcast(shift), "_pid").withColumn(
-        idx_col, (F.col("_mid") + F.col("_shift")).cast("bigint")
-    )
-    return numbered.drop("_pid", "_mid", "_shift"), total
+        numbered = tagged.drop("_pid", "_mid").withColumn(idx_col, F.lit(None).cast("bigint"))
+        return numbered, ({} if group_col else 0)
+    gtype = "bigint" if not group_col else dict(df.dtypes)[group_col]
+    shift = spark.createDataFrame(offsets, f"_pid int, _g {gtype}, _shift bigint")
+    joined = tagged.withColumn("_g", grp).join(F.broadcast(shift), ["_pid", "_g"])
+    numbered = joined.withColumn(idx_col, (F.col("_mid") + F.col("_shift")).cast("bigint"))
+    numbered = numbered.drop("_pid", "_mid", "_shift", "_g")
+    return numbered, (totals if group_col else totals.get(0, 0))
 
 
 def first_seen(valid: DataFrame, side: str) -> DataFrame:
@@ -85,15 +95,15 @@ def id_dictionary(valid: DataFrame, path: str | None = None) -> IdDictionary:
     ``path`` is given the table is written there as parquet and read back, so decoding and
     later jobs reuse it.
     """
-    parts, sizes = [], {}
-    for side in SIDES:
-        numbered, n = dense_index(first_seen(valid, side), "first_seq")
-        sizes[side] = n
-        parts.append(numbered.select(F.lit(side).alias("side"), "id", "idx"))
-    table = parts[0].unionByName(parts[1])
+    firsts = first_seen(valid, "user").select(F.lit("user").alias("side"), "id", "first_seq")
+    firsts = firsts.unionByName(
+        first_seen(valid, "item").select(F.lit("item").alias("side"), "id", "first_seq")
+    )
+    numbered, sizes = dense_index(firsts, "first_seq", group_col="side")
+    table = numbered.select("side", "id", "idx")
     if path is not None:
         table = write_and_read(table, path)
-    return IdDictionary(table, sizes["user"], sizes["item"])
+    return IdDictionary(table, sizes.get("user", 0), sizes.get("item", 0))
 
 
 def join_sized(big: DataFrame, small: DataFrame, on, small_rows: int, how: str = "inner"):
