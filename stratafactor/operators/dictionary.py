@@ -41,7 +41,8 @@ def dense_index(
     tagged = materialize(
         ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
             "_mid", F.monotonically_increasing_id()
-        )
+        ),
+        "numbering",
     )
     grp = F.col(group_col) if group_col else F.lit(0)
     sizes = sorted(

@@ -45,14 +45,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Cut lineage by writing ``df`` as parquet to a fresh folder in the shared checkpoint root.
 
     Used where a table is read several times or where recomputation would not be stable
-    (numbering by partition position).  Survives executor loss, unlike caching.
+    (numbering by partition position).  Survives executor loss, unlike caching, and computes
+    the plan once (a reliable ``checkpoint()`` of an uncached plan computes it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_and_read(df, new_work_folder(df.sparkSession, label))
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
