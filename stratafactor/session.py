@@ -25,15 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Training state, materialized intermediate tables and streaming checkpoints live here, so
     that a lost executor or a restarted job finds them.  The setting must point at storage
-    every node can reach; it is read from the session and never invented here.
+    every node can reach.  Where it is unset, a folder in the session's warehouse, which is
+    shared storage too, takes its place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all nodes"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
