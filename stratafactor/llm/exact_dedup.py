@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafactor.llm.exchange import KEY_MASK, pack_for_owners, unpack_sorted
+from stratafactor.llm.exchange import pack_for_owners, unpack_sorted
 from stratafactor.llm.words import lowered
 from stratafactor.session import materialize, read_table
 
+FINGERPRINT_BITS = 48
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,8 +35,8 @@ def _fingerprints(docs: DataFrame, owners: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             digests = [hashlib.sha256(lowered(t)).digest() for t in batch.column("text").to_pylist()]
-            marks = np.frombuffer(b"".join(d[:8] for d in digests), "<u8") & KEY_MASK
-            _, parts = pack_for_owners(np.unique(marks), owners)
+            marks = np.frombuffer(b"".join(d[:8] for d in digests), "<u8") >> np.uint64(64 - FINGERPRINT_BITS)
+            _, parts = pack_for_owners(np.unique(marks), owners, FINGERPRINT_BITS)
             lists = [[{"owner": o, "codes": c} for o, _, _, c in parts]]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -76,7 +77,7 @@ def _suspects(owners: int):
         marks = rows["mark"].to_numpy().astype(np.uint64)
         keys, inverse, counts = np.unique(marks, return_inverse=True, return_counts=True)
         repeated = counts > 1
-        order, parts = pack_for_owners(keys, owners)
+        order, parts = pack_for_owners(keys, owners, FINGERPRINT_BITS)
         bitmaps = dict(zip(answers["owner"], answers["shared"], strict=True))
         for owner, start, end, _ in parts:
             bits = np.frombuffer(bitmaps[owner], np.uint8)

@@ -11,10 +11,6 @@ import struct
 
 import numpy as np
 
-KEY_BITS = 48
-KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
-
-
 def pack_sorted(keys: np.ndarray) -> bytes:
     """Golomb-Rice code the gaps of ascending integers: unary quotients, then fixed-width rests."""
     n = len(keys)
@@ -45,19 +41,18 @@ def unpack_sorted(code: bytes) -> np.ndarray:
     return np.cumsum((quotients.astype(np.uint64) << np.uint64(width)) + rests, dtype=np.uint64)
 
 
-def deal_out(keys: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts distinct keys by owner and value, and where each owner's part starts."""
-    owner = keys % np.uint64(owners)
-    order = np.lexsort((keys, owner))
-    return order, np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
-
+def pack_for_owners(keys: np.ndarray, owners: int, bits: int) -> tuple[np.ndarray, list[tuple[int, int, int, bytes]]]:
+    """Deal keys of ``bits`` bits out to the owners of equal ranges.
 
-def pack_for_owners(keys: np.ndarray, owners: int) -> tuple[np.ndarray, list[tuple[int, int, int, bytes]]]:
-    """The sending order of ``keys``, and (owner, start, end, code) for each owner with keys."""
-    order, starts = deal_out(keys, owners)
-    values = keys[order] // np.uint64(owners)
+    Returns the order in which they are sent, and (owner, start, end, code) for each owner that
+    gets any, with start and end as places in that order.
+    """
+    order = np.argsort(keys)
+    ordered = keys[order]
+    bounds = np.array([(o << bits) // owners for o in range(owners)], np.uint64)
+    starts = np.append(np.searchsorted(ordered, bounds), len(keys))
     return order, [
-        (o, int(a), int(b), pack_sorted(values[a:b]))
+        (o, int(a), int(b), pack_sorted(ordered[a:b] - bounds[o]))
         for o, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True))
         if b > a
     ]

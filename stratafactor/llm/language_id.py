@@ -52,17 +52,26 @@ def _blocks(texts: list[str | None]):
             first, own, size = k + 1, [], 0
 
 
+def _distinct(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values below ``size`` and the place of each value among them."""
+    if size > 1 << 22:
+        return np.unique(values, return_inverse=True)
+    there = np.zeros(size, bool)
+    there[values] = True
+    return np.flatnonzero(there), (np.cumsum(there) - 1)[values]
+
+
 def bundle(letters: list[np.ndarray], rows: np.ndarray, height: int) -> np.ndarray:
     """Sum the trigram vectors of texts into ``height`` vectors; text k counts towards ``rows[k]``."""
     flat = np.concatenate(letters)
     row = np.repeat(rows, [len(x) for x in letters])
     inside = (flat[1:-1] > 0) & (row[:-2] == row[2:])
-    alphabet, places = np.unique(flat, return_inverse=True)
+    alphabet, places = _distinct(flat, 0x110000)
     width = len(alphabet)
     codes = ((places[:-2] * width + places[1:-1]) * width + places[2:])[inside]
     if not len(codes):
         return np.zeros((height, DIMENSIONS), np.float32)
-    trigrams, column = np.unique(codes, return_inverse=True)
+    trigrams, column = _distinct(codes, width**3)
     result = np.zeros((height, DIMENSIONS), np.float32)
     counts = np.bincount(row[1:-1][inside] * len(trigrams) + column, minlength=height * len(trigrams))
     counts = counts.reshape(height, -1).astype(np.float32)

@@ -9,6 +9,7 @@ token shares of the sample are the targets.  Only DataFrame functions run on the
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,16 +21,29 @@ LANGUAGE_SHARES = {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.11, OTHER: 0.01}
 TOPIC_SHARES = {"prose": 0.91, "legal": 0.04, "web": 0.02, OTHER: 0.03}
 
 
+def _has_any(text: Column, parts: str) -> Column:
+    return reduce(Column.__or__, (F.contains(text, F.lit(part)) for part in parts.split()))
+
+
 def surface_topic(text: Column) -> Column:
-    """A coarse topic from wording: legal notices, web page matter, tables and code, or prose."""
+    """A coarse topic from wording: legal notices, web page matter, tables and code, or prose.
+
+    Plain substrings, without first letters that may be capital, scan texts faster than patterns.
+    """
     return (
-        F.when(text.rlike(r"(?i)copyright|licen[cs]e|warranty"), "legal")
-        .when(text.rlike(r"(?i)https?://|www\.|cookies|subscribe"), "web")
-        .when(text.rlike(r"[|{}<>]"), OTHER)
+        F.when(_has_any(text, "opyright icense icence arranty"), "legal")
+        .when(_has_any(text, "http:// https:// www. ookies ubscribe"), "web")
+        .when(_has_any(text, "| { <"), OTHER)
         .otherwise("prose")
     )
 
 
+def _words(text: Column) -> Column:
+    """Spaces plus one, which is close to the number of words and needs no pattern matching."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return F.when(text == "", 0).otherwise(spaces + 1).cast("long")
+
+
 def _listed(column: Column, shares: Mapping[str, float]) -> Column:
     return F.when(column.isin([k for k in shares if k != OTHER]), column).otherwise(OTHER)
 
@@ -91,7 +105,7 @@ def mix_to_targets(
     ``languages`` and ``topics`` give target shares of tokens; values they don't list count as
     "other", and the shares of those that do not occur go to the rest in proportion.  A source's
     target is its tokens to the power ``source_power``, which lowers the weight of large sources.
-    Tokens are words between white space.  ``topic`` is a column over ``docs``, by default
+    Tokens are words, counted by the spaces between them.  ``topic`` is a column over ``docs``, by default
     :func:`surface_topic`.  Targets that contradict each other (a source with one language only,
     say) end as close as ``sweeps`` rounds bring them.
 
@@ -107,7 +121,7 @@ def mix_to_targets(
         F.coalesce("source", F.lit("")).alias("source"),
         _listed(F.col("lang"), languages).alias("language"),
         _listed(topic if topic is not None else surface_topic(text), topics).alias("topic"),
-        F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"),
+        _words(text).alias("tokens"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(2.0**53)).alias("draw"),
     )
     cells = materialize(rows.groupBy("source", "language", "topic").agg(F.sum("tokens").alias("tokens")), "cells")

@@ -14,20 +14,22 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafactor.llm.exchange import pack_for_owners, unpack_sorted
-from stratafactor.llm.words import WordHashes, mixed, split_words
+from stratafactor.llm.words import mixed, split_words
 from stratafactor.session import materialize, read_table
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 PAIR_BITS = 44
 BUCKETS = 24
 UNSEEN, TRAINING, HELD_BACK = 0, 1, 2
@@ -36,40 +38,55 @@ _PRIOR = np.array([0.1, 0.5, 0.4])  # uniform share, words, pairs: the start, an
 
 
 class _Block:
-    """Words of a run of documents as integers, with the order in which counts are exchanged."""
+    """Words of a run of documents as integers, with the order in which counts are exchanged.
 
-    def __init__(self, texts: list[list[bytes]], owners: int, hashes: WordHashes):
+    Tokens are sorted by the pair they end, so all that is known of a pair is repeated for its
+    tokens without looking anything up: ``text`` tells whose token it is.
+    """
+
+    def __init__(self, texts: list[list[bytes]], owners: int):
+        number = defaultdict(count().__next__)
         flat = [word for text in texts for word in (*text, _END)]
+        word = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
+        del flat
         self.lengths = np.array([len(t) + 1 for t in texts])
-        words, self.word = np.unique(hashes.of(flat), return_inverse=True)
-        self.before = np.roll(self.word, 1)
-        pairs, self.pair = np.unique(self.before * len(words) + self.word, return_inverse=True)
-        first, second = words[pairs // len(words)], words[pairs % len(words)]
-        pair_keys = mixed(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(64 - PAIR_BITS)
-        self.end = int(self.word[-1])
-        self.word_order, self.word_parts = pack_for_owners(words, owners)
-        self.pair_order, self.pair_parts = pack_for_owners(pair_keys, owners)
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
+        shift = len(texts).bit_length()
+        tokens = (np.roll(word, 1) * len(keys) + word) << shift
+        tokens |= np.repeat(np.arange(len(texts)), self.lengths)
+        tokens.sort()
+        self.text = tokens & ((1 << shift) - 1)
+        tokens >>= shift
+        first = np.flatnonzero(np.diff(tokens, prepend=-1))
+        self.tokens = np.diff(first, append=len(tokens))
+        self.before, self.word = np.divmod(tokens[first], len(keys))
+        pair_keys = mixed(keys[self.before] * np.uint64(0x9E3779B97F4A7C15) + keys[self.word]) >> np.uint64(64 - PAIR_BITS)
+        self.sent = {"word": pack_for_owners(keys, owners, 64), "pair": pack_for_owners(pair_keys, owners, PAIR_BITS)}
 
     def lists(self, counted: np.ndarray) -> list[dict]:
-        """What each owner gets: coded keys with the counts of the tokens marked in ``counted``."""
-        sent = defaultdict(dict)
-        for name, ids, order, parts in (
-            ("word", self.word, self.word_order, self.word_parts),
-            ("pair", self.pair, self.pair_order, self.pair_parts),
-        ):
-            counts = np.bincount(ids[counted], minlength=len(order))[order].astype("<u4")
+        """What each owner gets: coded keys, and how often they occur in the texts marked in ``counted``."""
+        pairs = np.add.reduceat(counted[self.text].astype(np.int64), np.cumsum(self.tokens) - self.tokens)
+        words = np.bincount(self.word, pairs, len(self.sent["word"][0]))
+        lists = defaultdict(dict)
+        for name, counts in (("word", words), ("pair", pairs)):
+            order, parts = self.sent[name]
+            counts = counts[order].astype("<u4")
             for owner, start, end, code in parts:
-                sent[owner] |= {f"{name}_keys": code, f"{name}_counts": _squeeze(counts[start:end])}
-        return [{"owner": owner, **lists} for owner, lists in sent.items()]
+                lists[owner] |= {f"{name}_keys": code, f"{name}_counts": _squeeze(counts[start:end])}
+        return [{"owner": owner, **own} for owner, own in lists.items()]
 
     def answered(self, name: str, answers: dict[int, bytes]) -> np.ndarray:
         """Counts by word or pair, from the owners' answers in sending order."""
-        order, parts = (self.word_order, self.word_parts) if name == "word" else (self.pair_order, self.pair_parts)
+        order, parts = self.sent[name]
         counts = np.zeros(len(order), np.int64)
         for owner, start, end, _ in parts:
             counts[order[start:end]] = np.frombuffer(zlib.decompress(answers[owner]), "<u8")
         return counts
 
+    def sums(self, by_pair: np.ndarray) -> np.ndarray:
+        """Sum over the tokens of each text of a value that depends on the pair."""
+        return np.bincount(self.text, np.repeat(by_pair, self.tokens), len(self.lengths))
+
 
 def _squeeze(counts: np.ndarray) -> bytes:
     return zlib.compress(counts.tobytes(), 1)
@@ -85,15 +102,14 @@ def _blocks(docs: DataFrame, owners: int) -> DataFrame:
     """Documents gathered in blocks, held-back ones apart, with the lists each block sends."""
 
     def run(batches):
-        task, number, hashes = TaskContext.get().partitionId(), 0, WordHashes()
+        task, number = TaskContext.get().partitionId(), 0
         waiting = {False: ([], [], [], 0), True: ([], [], [], 0)}
 
         def finished(held_back: bool):
             nonlocal number
             ids, roles, texts, _ = waiting[held_back]
             waiting[held_back] = ([], [], [], 0)
-            block = _Block(texts, owners, hashes)
-            counted = np.repeat(np.array(roles) != UNSEEN, block.lengths)
+            lists = _Block(texts, owners).lists(np.array(roles) != UNSEEN)
             number += 1
             packed = zstandard.compress(b"\n".join(b" ".join(t) for t in texts), 3)
             return pa.RecordBatch.from_arrays(
@@ -102,7 +118,7 @@ def _blocks(docs: DataFrame, owners: int) -> DataFrame:
                     pa.array([held_back]),
                     pa.array([ids], pa.list_(pa.int64())),
                     pa.array([packed], pa.binary()),
-                    pa.array([block.lists(counted)], _LISTS_ARROW),
+                    pa.array([lists], _LISTS_ARROW),
                 ],
                 ["block", "held_back", "doc_ids", "texts", "sent"],
             )
@@ -156,11 +172,11 @@ _ANSWERS = (
 
 
 def _shares(block: _Block, words: np.ndarray, pairs: np.ndarray, tokens: int, types: int):
-    """For each token: the bucket of the word before it, and its three shares."""
+    """For each distinct pair: the bucket of its first word, and the three shares of its second."""
     before = words[block.before]
     bucket = np.where(before > 0, np.log2(np.maximum(before, 1)).astype(int) + 1, 0).clip(0, BUCKETS - 1)
     uniform = np.full(len(before), 1 / (types + 1))
-    return bucket, np.stack([uniform, words[block.word] / max(tokens, 1), pairs[block.pair] / np.maximum(before, 1)], axis=1)
+    return bucket, np.stack([uniform, words[block.word] / max(tokens, 1), pairs / np.maximum(before, 1)], axis=1)
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, kind: str) -> DataFrame:
@@ -175,12 +191,11 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, kind: str) -> DataFrame
 
 def _reopened(batches, owners: int):
     """Blocks as they were sent, with the counts of their words and pairs."""
-    hashes = WordHashes()
     for batch in batches:
         for k in range(batch.num_rows):
             ids, packed, answers = (batch.column(c)[k].as_py() for c in ("doc_ids", "texts", "answers"))
             texts = [t.split() for t in zstandard.decompress(packed).split(b"\n")]
-            block = _Block(texts, owners, hashes)
+            block = _Block(texts, owners)
             counts = [block.answered(n, {a["owner"]: a[n] for a in answers}) for n in ("word", "pair")]
             yield ids, block, *counts
 
@@ -232,8 +247,9 @@ def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None)
         for _, block, words, pairs in _reopened(batches, owners):
             bucket, shares = _shares(block, words, pairs, rest_tokens, rest_types)
             steps = np.where(shares > 0, np.round(8 * np.log2(np.maximum(shares, 1e-300))), -9999).astype(np.int64)
-            found, counts = np.unique(np.column_stack([bucket, steps[:, 1:]]), axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), pa.array(counts)], ["bucket", "word", "pair", "tokens"])
+            frame = pd.DataFrame({"bucket": bucket, "word": steps[:, 1], "pair": steps[:, 2], "tokens": block.tokens})
+            found = frame.groupby(["bucket", "word", "pair"], as_index=False).sum()
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
     # shares in steps of an eighth of a doubling: the size of the histogram does not follow the corpus
     histogram = (
@@ -249,14 +265,13 @@ def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None)
     def score(batches):
         for ids, block, words, pairs in _reopened(batches, owners):
             bucket, shares = _shares(block, words, pairs, tokens, types)
-            starts = np.cumsum([0, *block.lengths[:-1]])
             known = words[block.word]
             by_text = [
                 block.lengths,
-                np.add.reduceat((known > 0).astype(np.int64), starts),
-                np.full(len(starts), tokens),
-                np.add.reduceat(np.log10((known + 1) / (tokens + types + 1)), starts),
-                np.add.reduceat(np.log10((shares * weights[bucket]).sum(axis=1)), starts),
+                block.sums(known > 0).astype(np.int64),
+                np.full(len(ids), tokens),
+                block.sums(np.log10((known + 1) / (tokens + types + 1))),
+                block.sums(np.log10((shares * weights[bucket]).sum(axis=1))),
             ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), *map(pa.array, by_text)],

@@ -15,6 +15,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stratafactor.llm.words import lowered
 from stratafactor.session import materialize, read_table
 
 CAPACITY = 2048
@@ -34,30 +36,58 @@ END_TOKEN = 0
 class ChunkIds(dict):
     """Token ids, as little-endian 32-bit bytes, of runs of text between spaces and line feeds.
 
-    The tokenizer must not join tokens across white space.  Each distinct run is encoded once
-    while the cache stays under its limit.
+    The tokenizer must lower-case, must not join tokens across white space, and must set letters
+    and other signs apart.  Each distinct run is encoded once while the cache stays under its
+    limit, all new runs of a text in one call with a separator between them.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    SEPARATOR = "\x01"
+
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.limit = limit
+        (self.separator,) = self._ids(self.SEPARATOR)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, chunks: list[str]) -> None:
+        plain = [c for c in chunks if self.SEPARATOR not in c]
+        ids = self._ids(f" {self.SEPARATOR} ".join(plain))
+        ends = np.append(np.flatnonzero(ids == self.separator), len(ids))[: len(plain)] * 4
+        coded, start = ids.tobytes(), 0
+        for chunk, end in zip(plain, ends.tolist(), strict=True):
+            self[chunk] = coded[start:end]
+            start = end + 4
+        self.update((c, self._ids(c).tobytes()) for c in chunks if self.SEPARATOR in c)
 
     def encode(self, text: str) -> bytes:
+        if "<|" not in text:  # names of special tokens count only as they are written
+            text = lowered(text.encode("utf-8")).decode("utf-8")
         chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            self[""] = b""
-            new = [c for c in set(chunks) if c]
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[chunk] = np.array(coded.ids, "<u4").tobytes()
+        new = {c for c in chunks if c not in self}
+        if new:
+            if len(self) + len(new) > self.limit:
+                self.clear()
+                self[""] = b""
+                new = set(filter(None, chunks))
+            ended = {c for c in new if c[-1] in ".," and c[:-1].isalpha()}
+            stems = {c[:-1] for c in ended} | {".", ","} | (new - ended)
+            self._learn([c for c in stems if c not in self])
+            self.update((c, self[c[:-1]] + self[c[-1]]) for c in ended)
         return b"".join(map(self.__getitem__, chunks))
 
 
+@cache
+def _chunk_ids(tokenizer_file: str) -> ChunkIds:
+    """One cache for all tasks that a Python worker runs."""
+    return ChunkIds(tokenizer_file)
+
+
 def _pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     def run(batches):
-        ids_of = ChunkIds(tokenizer_file)
+        ids_of = _chunk_ids(tokenizer_file)
         end, width = np.array([END_TOKEN], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows = []

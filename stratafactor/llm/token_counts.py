@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ class WordTrie:
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         ending = defaultdict(set)
         for piece in scores:
-            ending[piece[-2:]].add(len(piece))
+            if len(piece) > 1:
+                ending[piece[-2:]].add(len(piece))
         self.lengths = {end: sorted(sizes) for end, sizes in ending.items()}
         self.clear()
 
@@ -60,29 +62,36 @@ class WordTrie:
 
     def _extend(self, word: str, end: int, best: list[float], tokens: list[int]) -> tuple[float, int]:
         """Best score and tokens of ``word[:end]``, given those of all its shorter beginnings."""
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        found = (best[end - 1] + size * self.byte_score, tokens[end - 1] + size)
-        pair = word[max(0, end - 2):end]
-        for length in (1, *self.lengths.get(pair, ())) if len(pair) == 2 else (1,):
-            if length > end:
-                break
-            score = self.scores.get(word[end - length:end])
-            if score is not None and best[end - length] + score > found[0]:
-                found = (best[end - length] + score, tokens[end - length] + 1)
-        return found
+        scores = self.scores
+        single = scores.get(word[end - 1])
+        if single is not None:
+            top, number = best[-1] + single, tokens[-1] + 1
+        else:
+            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
+            top, number = best[-1] + size * self.byte_score, tokens[-1] + size
+        if end > 1:
+            for length in self.lengths.get(word[end - 2:end], ()):
+                if length > end:
+                    break
+                score = scores.get(word[end - length:end])
+                if score is not None and best[end - length] + score > top:
+                    top, number = best[end - length] + score, tokens[end - length] + 1
+        return top, number
 
     def count(self, word: str) -> int:
+        """Tokens of a word that has no mark for the word start yet."""
         known = self.counts.get(word)
         if known is not None:
             return known
         if len(self.best) > self.limit:
             self.clear()
+        marked = WORD_START + word
         node, best, tokens = 0, [0.0], [0]
-        for end in range(1, len(word) + 1):
-            step = (node, word[end - 1])
+        for end in range(1, len(marked) + 1):
+            step = (node, marked[end - 1])
             child = self.children.get(step) if end <= LONG_WORD else None
             if child is None:
-                score, number = self._extend(word, end, best, tokens)
+                score, number = self._extend(marked, end, best, tokens)
                 if end <= LONG_WORD:
                     child = self.children[step] = len(self.best)
                     self.best.append(score)
@@ -92,9 +101,15 @@ class WordTrie:
             node = child
             best.append(score)
             tokens.append(number)
-        if len(word) <= LONG_WORD:
-            self.counts[word] = tokens[-1]
-        return tokens[-1]
+        if len(marked) <= LONG_WORD:
+            self.counts[word] = number
+        return number
+
+
+@cache
+def _word_trie(tokenizer_file: str) -> WordTrie:
+    """One trie for all tasks that a Python worker runs."""
+    return WordTrie(piece_scores(tokenizer_file))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -106,14 +121,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     by letter.
     """
     def run(batches):
-        trie = WordTrie(piece_scores(tokenizer_file))
+        trie = _word_trie(tokenizer_file)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text").to_pylist():
                 own = (text or "").split()
                 words.append(len(own))
-                known = list(map(trie.counts.get, map(WORD_START.__add__, own)))
-                tokens.append(sum(trie.count(WORD_START + w) if k is None else k for w, k in zip(own, known, strict=True)))
+                known = list(map(trie.counts.get, own))
+                tokens.append(sum(trie.count(w) if k is None else k for w, k in zip(own, known, strict=True)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
                 ["doc_id", "n_words", "n_tokens"],
