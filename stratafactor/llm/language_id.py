@@ -97,12 +97,13 @@ def language_profiles(docs: DataFrame) -> tuple[list[str], np.ndarray]:
                 vectors = bundle([letters[k] for k in order], rows[order], len(names))
                 for name, vector in zip(names.tolist(), vectors.astype(float), strict=True):
                     sums[name] = sums.get(name, 0) + vector
-        yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
 
     parts = docs.select("text", "lang").dropna().mapInPandas(run, "lang string, vector array<double>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     found = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("v")).orderBy("lang").collect()
-    vectors = np.array([[v["value"] for v in r["v"]] for r in found]).reshape(len(found), -1)
+    vectors = np.array([[v["value"] for v in r["v"]] for r in found]).reshape(len(found), DIMENSIONS)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return [r["lang"] for r in found], vectors / np.where(lengths > 0, lengths, 1)
 

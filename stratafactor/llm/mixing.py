@@ -49,6 +49,8 @@ def _listed(column: Column, shares: Mapping[str, float]) -> Column:
 
 
 def _lookup(column: Column, values: Mapping[str, float]) -> Column:
+    if not values:
+        return F.lit(0.0)
     pairs = [F.lit(x) for pair in values.items() for x in pair]
     return F.coalesce(F.create_map(*pairs)[column], F.lit(0.0))
 
