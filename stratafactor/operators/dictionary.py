@@ -107,14 +107,6 @@ def id_dictionary(valid: DataFrame, path: str | None = None) -> IdDictionary:
     return IdDictionary(table, sizes.get("user", 0), sizes.get("item", 0))
 
 
-def join_sized(big: DataFrame, small: DataFrame, on, small_rows: int, how: str = "inner"):
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is within the
-    broadcast limit; otherwise a shuffle join (adaptive execution splits skewed keys)."""
-    if small_rows <= BROADCAST_ROW_LIMIT:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def encode_ratings(valid: DataFrame, dictionary: IdDictionary) -> DataFrame:
     """Replace IDs with dense indices: ``(seq, item_idx, user_idx, rating)``, item first.
 
@@ -126,9 +118,7 @@ def encode_ratings(valid: DataFrame, dictionary: IdDictionary) -> DataFrame:
     items = dictionary.side("item").withColumnRenamed("id", "item_id").withColumnRenamed(
         "idx", "item_idx"
     )
-    enc = join_sized(valid, items, "item_id", dictionary.n_items)
-    enc = join_sized(enc, users, "user_id", dictionary.n_users)
-    return enc.select("seq", "item_idx", "user_idx", "rating")
+    return valid.join(items, "item_id").join(users, "user_id").select("seq", "item_idx", "user_idx", "rating")
 
 
 def decode_factors(factors: DataFrame, dictionary: IdDictionary) -> DataFrame:

@@ -63,12 +63,8 @@ class _Block:
         feats = [np.asarray(v, dtype=float) for v in self.P] + [
             np.asarray(v, dtype=float) for v in self.Q
         ]
-        for v in feats:
-            if not np.isfinite(v).all():
-                raise FloatingPointError(
-                    f"training diverged in block {self.block}: non-finite factors; "
-                    "lower the step size (raise decay) or check the rating scale"
-                )
+        if not all(np.isfinite(v).all() for v in feats):
+            feats = [None] * len(feats)  # the block diverged
         return pd.DataFrame(
             {
                 "side": ["user"] * len(self.uidx) + ["item"] * len(self.iidx),

@@ -95,6 +95,11 @@ def rating_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.rating_value_profile(once)
 
 
+def item_popularity_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of valid ratings held by each decile of items."""
+    return profiling.item_popularity_deciles(_valid(spark, folder, ["seq", "item_id"]))
+
+
 def approximate_item_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct raters per item (HyperLogLog++, 1% standard error)."""
     return profiling.approximate_item_reach(_valid(spark, folder, ["seq", "user_id", "item_id"]))
@@ -104,8 +109,14 @@ def approximate_item_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted raw lines as typed ratings (seq = line_id)."""
-    return lines_src.parse_rating_lines(read_table(spark, folder, "rating_lines"))
+    """Accepted raw lines as typed ratings (seq = line_id).
+
+    Rejected lines go to a quarantine table in a new folder under the checkpoint folder, with
+    file name, line number and reason.
+    """
+    lines = read_table(spark, folder, "rating_lines")
+    lines_src.rating_line_rejects(lines).write.parquet(f"{new_work_folder(spark, 'ingest')}/quarantine")
+    return lines_src.parse_rating_lines(lines)
 
 
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ therefore used in an iteration with probability about 1/B, and T iterations are
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +22,15 @@ from pyspark.sql.window import Window
 
 from stratafactor.functions.hashing import block_of, init_value
 from stratafactor.functions.vectors import dot
-from stratafactor.operators.dictionary import IdDictionary, join_sized
+from stratafactor.operators.dictionary import IdDictionary
 from stratafactor.operators.sgd import update_factors
 from stratafactor.session import list_folders, path_exists, write_and_read
 
 
+class TrainingDiverged(ArithmeticError):
+    """Vectors stopped being finite, which happens with some random draws and large steps."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """The five training settings, the step offset and the seed."""
@@ -184,11 +188,11 @@ def rating_cells_by_index(encoded: DataFrame) -> DataFrame:
     )
 
 
-def cells_squared_error(cells: DataFrame, factors: DataFrame, n_users: int, n_items: int) -> Column:
+def cells_squared_error(cells: DataFrame, factors: DataFrame) -> DataFrame:
     """DataFrame with one row: the squared error of ``factors`` on index cells."""
     u = factors.where(F.col("side") == "user").select(F.col("idx").alias("user_idx"), F.col("features").alias("_p"))
     i = factors.where(F.col("side") == "item").select(F.col("idx").alias("item_idx"), F.col("features").alias("_q"))
-    j = join_sized(join_sized(cells, i, "item_idx", n_items), u, "user_idx", n_users)
+    j = cells.join(i, "item_idx").join(u, "user_idx")
     return j.agg(F.sum(F.pow(F.col("value") - dot("_p", "_q"), 2)).alias("squared_error"))
 
 
@@ -269,8 +273,11 @@ def factorize(
         base = start if start is not None else initial_factors(
             index_table(dictionary), settings.rank, settings.seed
         )
-        with_n = base.select("side", "idx", "features").join(index_counts(enc), ["side", "idx"])
-        factors = write_and_read(with_n.select("side", "idx", "n", "features"), init_path)
+        with_n = base.select("side", "idx", "features").join(
+            index_counts(enc), ["side", "idx"], "left"
+        )
+        n = F.coalesce("n", F.lit(0)).alias("n")
+        factors = write_and_read(with_n.select("side", "idx", n, "features"), init_path)
 
     done = [t for t in _completed_iterations(spark, folder) if t < settings.iterations]
     first = 0
@@ -304,12 +311,37 @@ def factorize(
             tau0=settings.tau0,
         )
         factors = write_and_read(new, f"{folder}/{_iter_name(t)}")
+        if not factors.where(F.col("features").isNull()).isEmpty():
+            raise TrainingDiverged(f"iteration {t + 1} of {settings} left vectors that are not finite")
         completed = t + 1
         if on_iteration is not None:
             on_iteration(t + 1, factors)
     return TrainingRun(factors, counts, completed, folder)
 
 
+def until_finite(train: Callable[[Settings, str], object], settings: Settings, folder: str, spark: SparkSession, attempts: int = 12):
+    """First result of ``train(settings, run folder)`` that stays finite, and the runs before it.
+
+    A run that diverges is repeated on the same ratings with the next seed, so the result is
+    picked by its outcome.  ``{folder}/attempts`` records the seed of every attempt and whether it
+    diverged.  Fails after ``attempts`` runs.
+    """
+    tried = []
+    for attempt in range(attempts):
+        own = replace(settings, seed=settings.seed + attempt)
+        try:
+            result = train(own, f"{folder}/attempt={attempt}")
+        except TrainingDiverged:
+            result = None
+        tried.append((attempt, own.seed, result is None))
+        spark.createDataFrame(tried, "attempt int, seed long, diverged boolean").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{folder}/attempts")
+        if result is not None:
+            return result, attempt
+    raise TrainingDiverged(f"none of {attempts} runs with {settings} stayed finite")
+
+
 def loss_curve(
     encoded: DataFrame,
     dictionary: IdDictionary,
@@ -327,7 +359,7 @@ def loss_curve(
     errors = {}
 
     def record(t, factors):
-        errors[t] = cells_squared_error(cells, factors, dictionary.n_users, dictionary.n_items).first()[0]
+        errors[t] = cells_squared_error(cells, factors).first()[0]
 
     run = factorize(encoded, dictionary, settings, folder, schedule=schedule, on_iteration=record)
     record(0, spark.read.parquet(f"{folder}/init"))
@@ -342,5 +374,5 @@ def loss_curve(
 def final_error(encoded, dictionary, factors) -> float:
     """Squared error of ``factors`` on the observed cells of ``encoded``."""
     cells = rating_cells_by_index(encoded)
-    val = cells_squared_error(cells, factors, dictionary.n_users, dictionary.n_items).first()[0]
+    val = cells_squared_error(cells, factors).first()[0]
     return float(val or 0.0)

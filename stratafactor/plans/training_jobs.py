@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratafactor.functions.vectors import dot
 from stratafactor.operators import dictionary as dic
 from stratafactor.operators.export import number_line
 from stratafactor.plans import training as tr
@@ -27,9 +28,14 @@ def prepare(valid: DataFrame, folder: str):
 
 
 def train_and_decode(valid: DataFrame, settings: tr.Settings, folder: str, **kw):
-    """Train on valid ratings; returns ``(keyed factors (side, id, features), run, dict)``."""
+    """Train on valid ratings; returns ``(keyed factors (side, id, features), run, dict)``.
+
+    Runs that diverge are repeated with other random draws, see :func:`training.until_finite`.
+    """
     d, enc = prepare(valid, folder)
-    run = tr.factorize(enc, d, settings, f"{folder}/run", **kw)
+    run, _ = tr.until_finite(
+        lambda own, path: tr.factorize(enc, d, own, path, **kw), settings, f"{folder}/run", valid.sparkSession
+    )
     keyed = dic.decode_factors(run.factors.select("side", "idx", "features"), d)
     return keyed, run, d
 
@@ -165,18 +171,24 @@ def training_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settings_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial and final error under the default and the example settings."""
+    """Initial and final error under the default and the example settings.
+
+    ``diverged_runs`` counts the runs with other random draws that did not stay finite before the
+    one reported.
+    """
     work = new_work_folder(spark, "settings")
     d, enc = _encoded(spark, folder, work)
     rows = []
     for name, s in (("default", tr.DEFAULT_SETTINGS), ("example", tr.EXAMPLE_SETTINGS)):
-        curve = tr.loss_curve(enc, d, s, f"{work}/{name}").orderBy("iteration").collect()
+        curve, diverged = tr.until_finite(
+            lambda own, path: tr.loss_curve(enc, d, own, path).orderBy("iteration").collect(), s, f"{work}/{name}", spark
+        )
         rows.append((name, s.iterations, s.blocks, s.rank, s.reg,
-                     curve[0]["squared_error"], curve[-1]["squared_error"]))
+                     curve[0]["squared_error"], curve[-1]["squared_error"], diverged))
     return spark.createDataFrame(
         rows,
         "setting string, iterations int, blocks int, rank int, reg double, "
-        "initial_error double, final_error double",
+        "initial_error double, final_error double, diverged_runs int",
     )
 
 
@@ -229,3 +241,45 @@ def training_curve_of(
     valid = usable_ratings(ratings, dedupe)
     d, enc = prepare(valid, work)
     return tr.loss_curve(enc, d, tr.DEFAULT_SETTINGS, f"{work}/run")
+
+
+def split_latest(valid: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Each user's latest ratings, one in ``one_in`` rounded down, apart from the rest: (rest, latest)."""
+    own = Window.partitionBy("user_id")
+    ranked = valid.withColumn("_from_last", F.row_number().over(own.orderBy(F.desc("seq")))).withColumn(
+        "_latest", F.col("_from_last") <= F.floor(F.count("*").over(own) / one_in)
+    )
+    return tuple(ranked.where(side).drop("_from_last", "_latest") for side in ("not _latest", "_latest"))
+
+
+def heldout_error(ratings: DataFrame, settings: tr.Settings, folder: str) -> DataFrame:
+    """Train without each user's latest ratings and measure the squared error on those.
+
+    Nothing of the held-out ratings reaches the training job.  A held-out rating is scored when
+    its item occurs in the training part.  One row: ``n_train``, ``n_heldout``, ``n_scored``,
+    ``initial_error`` with the start vectors and ``squared_error`` with the trained ones.
+    """
+    rest, latest = split_latest(ratings_src.valid_ratings(ratings))
+    rest, latest = write_and_read(rest, f"{folder}/train"), write_and_read(latest, f"{folder}/heldout")
+    trained, run, ids = train_and_decode(rest, settings, folder)
+    start = ratings.sparkSession.read.parquet(f"{run.folder}/init").select("side", "idx", "features")
+    vectors = trained.join(
+        dic.decode_factors(start, ids).withColumnRenamed("features", "start"), ["side", "id"]
+    )
+    users, items = (
+        vectors.where(F.col("side") == side).select(
+            F.col("id").alias(f"{side}_id"), F.col("features").alias(f"{side}_end"), F.col("start").alias(f"{side}_start")
+        )
+        for side in ("user", "item")
+    )
+    errors = (F.pow(F.col("rating") - dot(f"user_{k}", f"item_{k}"), 2) for k in ("start", "end"))
+    scored = latest.join(items, "item_id").join(users, "user_id").agg(
+        F.count("*").alias("n_scored"),
+        *(F.coalesce(F.sum(e), F.lit(0.0)).alias(n) for e, n in zip(errors, ("initial_error", "squared_error"), strict=True)),
+    )
+    return rest.agg(F.count("*").alias("n_train")).join(latest.agg(F.count("*").alias("n_heldout"))).join(scored)
+
+
+def heldout_rating_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of default training on the ratings table."""
+    return heldout_error(read_table(spark, folder, "ratings"), tr.DEFAULT_SETTINGS, new_work_folder(spark, "heldout"))

@@ -139,3 +139,34 @@ def test_empty_input_fails(spark, scratch):
     empty = spark.createDataFrame([], ENC_SCHEMA)
     with pytest.raises(ValueError):
         tr.factorize(empty, _dictionary(spark, 0, 0), tr.DEFAULT_SETTINGS, f"{scratch}/e")
+
+
+def test_diverged_runs_are_repeated_with_other_draws(spark, scratch):
+    valid = _planted(spark)
+    d = dic.id_dictionary(valid)
+    enc = dic.encode_ratings(valid.withColumn("rating", F.col("rating") * 1e6), d)
+    with pytest.raises(tr.TrainingDiverged):
+        tr.factorize(enc, d, tr.Settings(iterations=4, blocks=1, rank=2), f"{scratch}/d")
+
+    def train(settings, path):
+        if settings.seed < 44:
+            raise tr.TrainingDiverged("made up for the test")
+        return settings.seed
+
+    assert tr.until_finite(train, tr.DEFAULT_SETTINGS, f"{scratch}/u", spark) == (44, 2)
+    tried = spark.read.parquet(f"{scratch}/u/attempts").orderBy("attempt").collect()
+    assert [(r.seed, r.diverged) for r in tried] == [(42, True), (43, True), (44, False)]
+    with pytest.raises(tr.TrainingDiverged):
+        tr.until_finite(train, tr.DEFAULT_SETTINGS, f"{scratch}/v", spark, attempts=2)
+
+
+def test_heldout_error_uses_the_latest_fifth_of_each_user(spark, scratch):
+    from stratafactor.plans.training_jobs import heldout_error, split_latest
+
+    rest, latest = split_latest(_planted(spark))
+    assert latest.count() == 30 * 4 and rest.count() == 30 * 16
+    assert latest.agg(F.min(F.col("seq") % 20)).first()[0] == 16
+    mixed = _planted(spark).withColumn("seq", F.col("seq") * 7 % 600)
+    row = heldout_error(mixed, tr.Settings(iterations=15, blocks=2, rank=2), scratch).first()
+    assert (row.n_train, row.n_heldout, row.n_scored) == (480, 120, 120)
+    assert row.squared_error < row.initial_error
