@@ -29,7 +29,7 @@ from stratafactor.llm.exchange import pack_for_owners, unpack_sorted
 from stratafactor.llm.words import mixed, split_words
 from stratafactor.session import materialize, read_table
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 400_000
 PAIR_BITS = 44
 BUCKETS = 24
 UNSEEN, TRAINING, HELD_BACK = 0, 1, 2
