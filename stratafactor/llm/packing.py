@@ -43,7 +43,7 @@ class ChunkIds(dict):
 
     SEPARATOR = "\x01"
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 600_000):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.limit = limit
@@ -62,22 +62,29 @@ class ChunkIds(dict):
             start = end + 4
         self.update((c, self._ids(c).tobytes()) for c in chunks if self.SEPARATOR in c)
 
+    def __missing__(self, chunk: str) -> bytes:
+        """A word with a full stop or comma is put together each time, to keep the cache small."""
+        return self[chunk[:-1]] + self[chunk[-1]]
+
     def encode(self, text: str) -> bytes:
         if "<|" not in text:  # names of special tokens count only as they are written
             text = lowered(text.encode("utf-8")).decode("utf-8")
         chunks = text.replace("\n", " ").split(" ")
-        new = {c for c in chunks if c not in self}
+        new = self._unknown(chunks)
         if new:
             if len(self) + len(new) > self.limit:
                 self.clear()
                 self[""] = b""
-                new = set(filter(None, chunks))
-            ended = {c for c in new if c[-1] in ".," and c[:-1].isalpha()}
-            stems = {c[:-1] for c in ended} | {".", ","} | (new - ended)
-            self._learn([c for c in stems if c not in self])
-            self.update((c, self[c[:-1]] + self[c[-1]]) for c in ended)
+                new = self._unknown(chunks)
+            self._learn(list(new))
         return b"".join(map(self.__getitem__, chunks))
 
+    def _unknown(self, chunks: list[str]) -> set[str]:
+        new = {c for c in chunks if c not in self}
+        ended = {c for c in new if c[-1] in ".," and c[:-1].isalpha()}
+        stems = {c[:-1] for c in ended} | ({".", ","} if ended else set())
+        return (new - ended) | {c for c in stems if c not in self}
+
 
 @cache
 def _chunk_ids(tokenizer_file: str) -> ChunkIds:
