@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafactor.operators import dictionary as dic
-from stratafactor.operators import export, profiling, scoring, topk
+from stratafactor.operators import export, profiling, refresh, scoring, topk
 from stratafactor.session import new_work_folder, read_table
 from stratafactor.sources import cells as cells_src
 from stratafactor.sources import lines as lines_src
@@ -219,6 +219,34 @@ def top_items_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_items_per_user(users, items, rated, k=10)
 
 
+def _trained_at(users: DataFrame, items: DataFrame):
+    """The latest training time of both factor tables; null when they are empty."""
+    return users.select("trained_at").unionByName(items.select("trained_at")).agg(F.max("trained_at")).first()[0]
+
+
+def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the pairs rated after training that were among their user's ten recommendations."""
+    u, i = _model(spark, folder)
+    rated = read_table(spark, folder, "ratings").where(ratings_src.is_valid_rating())
+    return topk.recommendation_hits(
+        rated.select("user_id", "item_id", "loaded_at"),
+        scoring.usable_vectors(u, "user_id", "features"),
+        scoring.usable_vectors(i, "item_id", "features"),
+        _trained_at(u, i),
+    )
+
+
+def refresh_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of users who are new to the model or have rated since it was trained."""
+    u, i = _model(spark, folder)
+    return refresh.refresh_user_vectors(
+        _valid(spark, folder, ("seq", "user_id", "item_id", "rating", "loaded_at")),
+        scoring.usable_vectors(u, "user_id", "features"),
+        scoring.usable_vectors(i, "item_id", "features"),
+        _trained_at(u, i),
+    )
+
+
 def similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar items by cosine of their vectors, with the other item's title."""
     _, i = _model(spark, folder)

@@ -17,6 +17,7 @@ from stratafactor.plans import training as tr
 from stratafactor.plans.training_jobs import usable_ratings
 from stratafactor.session import new_work_folder, read_table, write_and_read
 from stratafactor.sources import cells as cells_src
+from stratafactor.sources import lines as lines_src
 from stratafactor.sources import ratings as ratings_src
 
 RANK = 20
@@ -75,6 +76,24 @@ def svd_error_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(s.k, err)], "k int, squared_error double")
 
 
+def svd_error_of_files(spark: SparkSession, path: str, folder: str, k: int = RANK) -> DataFrame:
+    """The decomposition job on headerless ``row,col,value`` text files read from ``path``.
+
+    Rejected lines go to ``{folder}/quarantine`` with file name, line number and reason.  One row:
+    ``k``, accepted and rejected lines, and the rank-k error on observed cells.
+    """
+    lines = write_and_read(lines_src.read_line_files(spark, path), f"{folder}/lines")
+    rejects = write_and_read(cells_src.cell_line_rejects(lines), f"{folder}/quarantine")
+    accepted = cells_src.accepted_cells(cells_src.parse_cell_lines(lines))
+    entries = write_and_read(cells_src.sparse_entries(accepted), f"{folder}/entries")
+    s = sv.truncated_svd(entries, k, sv.matrix_dims(entries), folder=folder)
+    err = sv.svd_error(cells_src.observed_entries(entries), s)
+    bad = rejects.count()
+    return spark.createDataFrame(
+        [(k, lines.count() - bad, bad, err)], "k int, n_accepted bigint, n_rejected bigint, squared_error double"
+    )
+
+
 def svd_error_by_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Observed-cell error of the truncated SVD for every rank 1..20."""
     work = new_work_folder(spark, "svd")

@@ -24,7 +24,7 @@ from stratafactor.functions.hashing import block_of, init_value
 from stratafactor.functions.vectors import dot
 from stratafactor.operators.dictionary import IdDictionary
 from stratafactor.operators.sgd import update_factors
-from stratafactor.session import list_folders, path_exists, write_and_read
+from stratafactor.session import list_folders, path_exists, stored, write_and_read
 
 
 class TrainingDiverged(ArithmeticError):
@@ -231,6 +231,34 @@ def _check_settings(spark, folder: str, settings: Settings) -> None:
         spark.createDataFrame([want]).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def with_rating_counts(start: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Start vectors ``(side, idx, features)`` with ``n``, the ratings of each index."""
+    counted = start.select("side", "idx", "features").join(index_counts(encoded), ["side", "idx"], "left")
+    return counted.select("side", "idx", F.coalesce("n", F.lit(0)).alias("n"), "features")
+
+
+def next_factors(
+    encoded: DataFrame, factors: DataFrame, settings: Settings, schedule: Schedule, t: int, n_before: int, keys: list[int]
+) -> DataFrame:
+    """Factors after iteration ``t``; ``keys`` gives every block its own task."""
+    ub = schedule("user", F.col("user_idx"), t)
+    ib = schedule("item", F.col("item_idx"), t)
+    key_array = F.array(*[F.lit(k).cast("bigint") for k in keys])
+    return update_factors(
+        encoded.where(ub == ib).withColumn("block", ub),
+        factors,
+        user_block=schedule("user", F.col("idx"), t),
+        item_block=schedule("item", F.col("idx"), t),
+        partition_key=F.element_at(key_array, F.col("block") + 1),
+        num_partitions=settings.blocks,
+        n_before=n_before,
+        decay=settings.decay,
+        reg=settings.reg,
+        rank=settings.rank,
+        tau0=settings.tau0,
+    )
+
+
 def factorize(
     encoded: DataFrame,
     dictionary: IdDictionary,
@@ -255,29 +283,16 @@ def factorize(
     schedule = schedule or random_schedule(settings.blocks, settings.seed)
     _check_settings(spark, folder, settings)
 
-    enc_path = f"{folder}/encoded"
-    if path_exists(spark, f"{enc_path}/_SUCCESS"):
-        enc = spark.read.parquet(enc_path)
-    else:
-        enc = write_and_read(encoded.select("seq", "item_idx", "user_idx", "rating"), enc_path)
+    enc = stored(encoded.select("seq", "item_idx", "user_idx", "rating"), f"{folder}/encoded")
 
     counts = [
         (r["iteration"], r["ratings_used"], r["used_before"])
         for r in stratum_counts(enc, settings.iterations, schedule).orderBy("iteration").collect()
     ]
 
-    init_path = f"{folder}/init"
-    if path_exists(spark, f"{init_path}/_SUCCESS"):
-        factors = spark.read.parquet(init_path)
-    else:
-        base = start if start is not None else initial_factors(
-            index_table(dictionary), settings.rank, settings.seed
-        )
-        with_n = base.select("side", "idx", "features").join(
-            index_counts(enc), ["side", "idx"], "left"
-        )
-        n = F.coalesce("n", F.lit(0)).alias("n")
-        factors = write_and_read(with_n.select("side", "idx", n, "features"), init_path)
+    if start is None:
+        start = initial_factors(index_table(dictionary), settings.rank, settings.seed)
+    factors = stored(with_rating_counts(start, enc), f"{folder}/init")
 
     done = [t for t in _completed_iterations(spark, folder) if t < settings.iterations]
     first = 0
@@ -289,27 +304,11 @@ def factorize(
         first = last + 1
 
     keys = block_partition_keys(spark, settings.blocks)
-    key_array = F.array(*[F.lit(k).cast("bigint") for k in keys])
     completed = first
     for t in range(first, settings.iterations):
         if stop_after is not None and completed >= stop_after:
             break
-        ub = schedule("user", F.col("user_idx"), t)
-        ib = schedule("item", F.col("item_idx"), t)
-        stratum = enc.where(ub == ib).withColumn("block", ub)
-        new = update_factors(
-            stratum,
-            factors,
-            user_block=schedule("user", F.col("idx"), t),
-            item_block=schedule("item", F.col("idx"), t),
-            partition_key=F.element_at(key_array, F.col("block") + 1),
-            num_partitions=settings.blocks,
-            n_before=counts[t][2],
-            decay=settings.decay,
-            reg=settings.reg,
-            rank=settings.rank,
-            tau0=settings.tau0,
-        )
+        new = next_factors(enc, factors, settings, schedule, t, counts[t][2], keys)
         factors = write_and_read(new, f"{folder}/{_iter_name(t)}")
         if not factors.where(F.col("features").isNull()).isEmpty():
             raise TrainingDiverged(f"iteration {t + 1} of {settings} left vectors that are not finite")

@@ -7,6 +7,7 @@ lives in a fresh folder under ``spark.checkpoint.dir``; exported tables and text
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,14 +16,18 @@ from stratafactor.functions.vectors import dot
 from stratafactor.operators import dictionary as dic
 from stratafactor.operators.export import number_line
 from stratafactor.plans import training as tr
-from stratafactor.session import new_work_folder, read_table, write_and_read
+from stratafactor.session import new_work_folder, read_table, stored, write_and_read
 from stratafactor.sources import lines as lines_src
 from stratafactor.sources import ratings as ratings_src
 
 
 def prepare(valid: DataFrame, folder: str):
-    """Dictionary (written to ``{folder}/ids``) and encoded ratings of valid ratings."""
-    ratings_src.require_rows(valid, "training")
+    """Dictionary (written to ``{folder}/ids``) and encoded ratings of valid ratings.
+
+    The ratings are kept in ``{folder}/valid``.  A job resumed with the same folder goes on with
+    them, so every ID keeps its index whatever has arrived since.
+    """
+    valid = ratings_src.require_rows(stored(valid, f"{folder}/valid"), "training")
     d = dic.id_dictionary(valid, f"{folder}/ids")
     return d, dic.encode_ratings(valid, d)
 
@@ -99,11 +104,14 @@ def train_text_lines(
     written as text, one line per training index, to ``{folder}/item_factors_text`` and
     ``{folder}/user_factors_text``; the training time is recorded in ``{folder}/timing``.
     """
+    return _train_lines(spark, lines, tr.Settings(iterations, blocks, factors, decay, reg), folder)[0]
+
+
+def _train_lines(spark: SparkSession, lines: DataFrame, settings: tr.Settings, folder: str):
     started = time.time()
     lines_src.rating_line_rejects(lines).write.mode("overwrite").parquet(f"{folder}/quarantine")
     valid = lines_src.parse_rating_lines(lines)
-    settings = tr.Settings(iterations, blocks, factors, decay, reg)
-    keyed, run, _ = train_and_decode(valid, settings, folder)
+    keyed, run, ids = train_and_decode(valid, settings, folder)
     for side in ("item", "user"):
         (
             run.factors.where(F.col("side") == side)
@@ -118,7 +126,59 @@ def train_text_lines(
         "overwrite"
     ).parquet(f"{folder}/timing")
     print(f"training took {elapsed:.1f} s")
-    return keyed
+    return keyed, run, ids
+
+
+def train_from_files(
+    spark: SparkSession, path: str, iterations: int, blocks: int, factors: int, decay: float, reg: float, folder: str
+) -> DataFrame:
+    """The command-line training job on headerless ``user,item,rating`` text files read from ``path``.
+
+    Lines train in file name and line order.  ``folder`` receives all that :func:`train_text_lines`
+    writes.  One row reports accepted and rejected lines, users, items, the error on observed
+    cells before and after training, and the seconds of the whole job.
+    """
+    started = time.time()
+    lines = write_and_read(lines_src.read_line_files(spark, path), f"{folder}/lines")
+    _, run, ids = _train_lines(spark, lines, tr.Settings(iterations, blocks, factors, decay, reg), folder)
+    encoded = spark.read.parquet(f"{run.folder}/encoded")
+    before = tr.final_error(encoded, ids, spark.read.parquet(f"{run.folder}/init"))
+    after = tr.final_error(encoded, ids, run.factors)
+    rejected = spark.read.parquet(f"{folder}/quarantine").count()
+    return spark.createDataFrame(
+        [(encoded.count(), rejected, ids.n_users, ids.n_items, before, after, time.time() - started)],
+        "n_ratings bigint, n_rejected bigint, n_users bigint, n_items bigint, "
+        "initial_error double, final_error double, seconds double",
+    )
+
+
+def iteration_times(valid: DataFrame, block_counts: list[int], settings: tr.Settings, folder: str) -> DataFrame:
+    """Seconds that one training iteration takes with each number of blocks.
+
+    All start from the same vectors.  The clock runs from the draw of the blocks until the new
+    vectors are written.  ``ratings_used`` falls as blocks grow in number, so compare times beside
+    it.  An untimed iteration goes first.
+    """
+    spark = valid.sparkSession
+    ids, encoded = prepare(valid, folder)
+    encoded = write_and_read(encoded, f"{folder}/encoded")
+    start = tr.initial_factors(tr.index_table(ids), settings.rank, settings.seed)
+    start = write_and_read(tr.with_rating_counts(start, encoded), f"{folder}/start")
+    total, rows = encoded.count(), []
+    for run, blocks in enumerate([block_counts[0], *block_counts]):
+        own, schedule = replace(settings, blocks=blocks), tr.random_schedule(blocks, settings.seed)
+        keys = tr.block_partition_keys(spark, blocks)
+        began = time.perf_counter()
+        tr.next_factors(encoded, start, own, schedule, 0, 0, keys).write.parquet(f"{folder}/run={run}")
+        seconds = time.perf_counter() - began
+        rows.append((blocks, total, tr.stratum_counts(encoded, 1, schedule).first()["ratings_used"], seconds))
+    return spark.createDataFrame(rows[1:], "blocks int, n_ratings bigint, ratings_used bigint, seconds double")
+
+
+def training_time_by_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Time of one default iteration on the ratings table with 5, 20 and 80 blocks."""
+    valid = ratings_src.valid_ratings(read_table(spark, folder, "ratings"))
+    return iteration_times(valid, [5, 20, 80], tr.DEFAULT_SETTINGS, new_work_folder(spark, "block-times"))
 
 
 def train_factors_from_text(spark: SparkSession, folder: str) -> DataFrame:

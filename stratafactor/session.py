@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +59,13 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The table that an earlier run completed at ``path``, or ``df`` written there."""
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return df.sparkSession.read.parquet(path)
+    return write_and_read(df, path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, checked through the Hadoop file system of the session."""
     jvm = spark._jvm
@@ -76,14 +82,3 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (a no-op for remote URIs)."""
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)

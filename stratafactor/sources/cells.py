@@ -10,20 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafactor.sources.lines import DECIMAL_PATTERN
 
-def read_cells_text(spark, path: str) -> DataFrame:
-    """Read headerless ``row,col,value`` text into ``(row_no, col_no, value)``.
 
-    Fields that are not numbers become null and are rejected by :func:`cell_rejects`
-    (null value) or fail the index check (null or fractional index).
+def _classified(lines: DataFrame) -> DataFrame:
+    fields = F.split("line", ",", -1)
+    row, col, value = (F.regexp_replace(F.get(fields, F.lit(k)), r"^\s+|\s+$", "") for k in range(3))
+
+    def index(text):
+        return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+
+    reason = (
+        F.when(F.col("line") == "", F.lit("blank"))
+        .when(F.size(fields) < 3, F.lit("too_few_fields"))
+        .when(~F.coalesce((index(row) >= 1) & (index(col) >= 1), F.lit(False)), F.lit("bad_index"))
+        .when(~value.rlike(DECIMAL_PATTERN), F.lit("bad_value"))
+    )
+    return lines.select(
+        "line_id", "file_name", "line_no", index(row).alias("row_no"), index(col).alias("col_no"),
+        value.try_cast("double").alias("value"), reason.alias("reason"),
+    )
+
+
+def parse_cell_lines(lines: DataFrame) -> DataFrame:
+    """Accepted ``row,col,value`` lines as typed cells ``(row_no, col_no, value)``.
+
+    A line is split at every comma.  It is accepted when, white space around fields aside, the
+    first two are whole numbers from 1 in plain digits and the third is a finite decimal number.
+    """
+    return _classified(lines).where("reason is null").select("row_no", "col_no", "value")
+
+
+def cell_line_rejects(lines: DataFrame) -> DataFrame:
+    """Rejected lines ``(line_id, file_name, line_no, reason)`` for the quarantine table.
+
+    Reasons: 'blank', 'too_few_fields', 'bad_index' and 'bad_value', the first that applies.
     """
-    parts = F.split(F.col("value"), ",", -1)
-    return spark.read.text(path).select(
-        F.expr("try_cast(trim(split(value, ',', -1)[0]) AS BIGINT)").alias("row_no"),
-        F.expr("try_cast(trim(split(value, ',', -1)[1]) AS BIGINT)").alias("col_no"),
-        F.expr("try_cast(trim(get(split(value, ',', -1), 2)) AS DOUBLE)").alias("value"),
-        F.size(parts).alias("_fields"),
-    ).where(F.col("_fields") > 0).drop("_fields")
+    return _classified(lines).where("reason is not null").select("line_id", "file_name", "line_no", "reason")
 
 
 def _bad_index(index_base: int):

@@ -70,14 +70,14 @@ def rating_file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_rating_files(spark, path: str) -> DataFrame:
-    """Read raw rating text files into ``(line_id, file_name, line_no, line)``.
+def read_line_files(spark, path: str) -> DataFrame:
+    """Read raw text files into ``(line_id, file_name, line_no, line)``.
 
     ``line_id`` numbers all lines in file-name order and line order within each file, and
     ``line_no`` is the 1-based line number inside its file.  Large files split across tasks
     keep their order: lines are ordered by file, split offset and position in the split.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

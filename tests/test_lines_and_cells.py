@@ -64,6 +64,6 @@ def test_text_files_keep_line_order(spark, scratch):
     path = f"{scratch}/ratings_001.csv"
     with open(path, "w") as fh:
         fh.write("u1,m1,5\nu2,m1,3\nbad\nu3,m2,4\n")
-    lines = ls.read_rating_files(spark, path).orderBy("line_id").collect()
+    lines = ls.read_line_files(spark, path).orderBy("line_id").collect()
     assert [(r.line_id, r.line_no, r.line) for r in lines] == [
         (0, 1, "u1,m1,5"), (1, 2, "u2,m1,3"), (2, 3, "bad"), (3, 4, "u3,m2,4")]
