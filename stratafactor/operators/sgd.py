@@ -21,6 +21,9 @@ one Arrow batch are held in memory, never a block's ratings.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,44 +38,63 @@ BLOCK_STREAM_SCHEMA = (
 FACTOR_SCHEMA = "side string, idx bigint, n bigint, features array<double>"
 
 
-class _Block:
-    """Factors of one block, gathered as they stream in, then updated in place.
+# Vectors per frame that a task hands back.
+OUTPUT_ROWS = 10_000
+
 
-    Vectors are kept as Python lists of floats: for the short vectors of matrix
-    factorization, list arithmetic per rating is several times faster than NumPy calls.
+class _Side:
+    """User or item vectors of one block, in flat arrays of numbers sorted by index.
+
+    A vector takes 8 bytes a number and 16 more, and a slice of a flat array is cheaper to read and
+    write than a NumPy row, which matters for one short vector at a time.
     """
 
-    def __init__(self, block):
+    def __init__(self, name: str, rank: int):
+        self.name, self.rank = name, rank
+        self.idx, self.n, self.values = array("q"), array("q"), array("d")
+
+    def add(self, idx, n, vec):
+        self.idx.append(idx)
+        self.n.append(n)
+        self.values.extend(vec)
+
+    def place(self, idx) -> int:
+        at = bisect_left(self.idx, idx)
+        if at == len(self.idx) or self.idx[at] != idx:
+            raise ValueError(f"a rating refers to {self.name} {idx}, which has no factor row in its block")
+        return at
+
+    def finite(self) -> bool:
+        return bool(np.isfinite(np.frombuffer(self.values)).all()) if self.idx else True
+
+    def frames(self, finite: bool):
+        for start in range(0, len(self.idx), OUTPUT_ROWS):
+            idx = self.idx[start : start + OUTPUT_ROWS]
+            numbers = self.values[start * self.rank : (start + len(idx)) * self.rank]
+            vectors = np.array(numbers).reshape(len(idx), self.rank)
+            yield pd.DataFrame(
+                {
+                    "side": self.name,
+                    "idx": np.array(idx),
+                    "n": np.array(self.n[start : start + OUTPUT_ROWS]),
+                    "features": list(vectors) if finite else None,
+                }
+            )
+
+
+class _Block:
+    """Vectors of one block, gathered as they stream in, then updated in place."""
+
+    def __init__(self, block, rank: int):
         self.block = block
-        self.uidx, self.P, self.Nu = [], [], []
-        self.iidx, self.Q, self.Ni = [], [], []
-        self.umap = self.imap = None
+        self.users, self.items = _Side("user", rank), _Side("item", rank)
         self.k = 0
 
-    def add_factor(self, kind, idx, n, vec):
-        if kind == KIND_USER:
-            self.uidx.append(idx), self.P.append([float(x) for x in vec]), self.Nu.append(float(n))
-        else:
-            self.iidx.append(idx), self.Q.append([float(x) for x in vec]), self.Ni.append(float(n))
-
-    def freeze(self):
-        self.umap = {x: j for j, x in enumerate(self.uidx)}
-        self.imap = {x: j for j, x in enumerate(self.iidx)}
-
-    def output(self) -> pd.DataFrame:
-        feats = [np.asarray(v, dtype=float) for v in self.P] + [
-            np.asarray(v, dtype=float) for v in self.Q
-        ]
-        if not all(np.isfinite(v).all() for v in feats):
-            feats = [None] * len(feats)  # the block diverged
-        return pd.DataFrame(
-            {
-                "side": ["user"] * len(self.uidx) + ["item"] * len(self.iidx),
-                "idx": self.uidx + self.iidx,
-                "n": [int(x) for x in self.Nu + self.Ni],
-                "features": feats,
-            }
-        )
+    def output(self):
+        """All vectors of the block in frames of bounded size; null vectors if the block diverged."""
+        finite = self.users.finite() and self.items.finite()
+        yield from self.users.frames(finite)
+        yield from self.items.frames(finite)
 
 
 def sgd_block_pass(decay: float, reg: float, tau0: float, n_before: int, rank: int):
@@ -91,33 +113,28 @@ def sgd_block_pass(decay: float, reg: float, tau0: float, n_before: int, rank: i
             for j, b in enumerate(blocks):
                 if cur is None or cur.block != b:
                     if cur is not None:
-                        yield cur.output()
-                    cur = _Block(b)
+                        yield from cur.output()
+                    cur = _Block(b, rank)
+                    users, items = cur.users, cur.items
                 kind = kinds[j]
-                if kind != KIND_RATING:
-                    idx = uix[j] if kind == KIND_USER else iix[j]
-                    cur.add_factor(kind, int(idx), ns[j], feats[j])
+                if kind == KIND_USER:
+                    users.add(int(uix[j]), int(ns[j]), feats[j])
+                    continue
+                if kind == KIND_ITEM:
+                    items.add(int(iix[j]), int(ns[j]), feats[j])
                     continue
-                if cur.umap is None:
-                    cur.freeze()
-                try:
-                    u = cur.umap[int(uix[j])]
-                    i = cur.imap[int(iix[j])]
-                except KeyError as exc:
-                    raise ValueError(
-                        f"rating in block {b} refers to a user or item without a factor row"
-                    ) from exc
+                u, i = users.place(int(uix[j])), items.place(int(iix[j]))
                 cur.k += 1
                 c = 2.0 * (tau0 + n_before + cur.k) ** (-decay)
-                p = cur.P[u]
-                q = cur.Q[i]
+                pu, qi = slice(u * rank, (u + 1) * rank), slice(i * rank, (i + 1) * rank)
+                p, q = users.values[pu], items.values[qi]
                 e = ratings[j] - sum([a * b for a, b in zip(p, q)])
-                au = reg / cur.Nu[u]
-                ai = reg / cur.Ni[i]
-                cur.P[u] = [a + c * (e * b - au * a) for a, b in zip(p, q)]
-                cur.Q[i] = [b + c * (e * a - ai * b) for a, b in zip(p, q)]
+                au = reg / users.n[u]
+                ai = reg / items.n[i]
+                users.values[pu] = array("d", [a + c * (e * b - au * a) for a, b in zip(p, q)])
+                items.values[qi] = array("d", [b + c * (e * a - ai * b) for a, b in zip(p, q)])
         if cur is not None:
-            yield cur.output()
+            yield from cur.output()
 
     return run
 

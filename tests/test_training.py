@@ -1,10 +1,12 @@
 """Blockwise SGD: the update rule, ordering, strata, partition independence and resume."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from stratafactor.operators import dictionary as dic
+from stratafactor.operators import sgd
 from stratafactor.plans import training as tr
 
 ENC_SCHEMA = "seq bigint, item_idx bigint, user_idx bigint, rating double"
@@ -170,3 +172,17 @@ def test_heldout_error_uses_the_latest_fifth_of_each_user(spark, scratch):
     row = heldout_error(mixed, tr.Settings(iterations=15, blocks=2, rank=2), scratch).first()
     assert (row.n_train, row.n_heldout, row.n_scored) == (480, 120, 120)
     assert row.squared_error < row.initial_error
+
+
+def test_a_large_block_comes_back_whole_in_frames_of_bounded_size():
+    n = sgd.OUTPUT_ROWS + 5
+    rows = [(0, sgd.KIND_USER, u, None, None, 1, [1.0, 0.0]) for u in range(n)]
+    rows += [(0, sgd.KIND_ITEM, None, 3, None, 1, [1.0, 1.0]), (0, sgd.KIND_RATING, n - 1, 3, 2.0, None, None)]
+    batch = pd.DataFrame(rows, columns=["block", "kind", "user_idx", "item_idx", "rating", "n", "features"])
+    frames = list(sgd.sgd_block_pass(0.6, 0.0, 100.0, 0, 2)([batch]))
+    assert max(map(len, frames)) == sgd.OUTPUT_ROWS
+    users = pd.concat([f for f in frames if f["side"].iloc[0] == "user"])
+    assert users["idx"].tolist() == list(range(n))
+    step = 2 * 101**-0.6
+    assert users["features"].iloc[-1] == pytest.approx([1 + step, step])
+    assert all(tuple(v) == (1.0, 0.0) for v in users["features"].iloc[:-1])
