@@ -40,17 +40,18 @@ def rating_feed(
     return reader.parquet(source)
 
 
-def use_disk_state_store(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk rather than in executor memory.
+def _run(writer, spark: SparkSession, available_now: bool):
+    """Start a query with its state in RocksDB on disk, as the state grows with every seq seen.
 
-    Only applies to queries started without an existing checkpoint.
+    A query that goes on from a checkpoint keeps the kind of store it was started with.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
-
-def _run(writer, available_now: bool):
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, STATE_STORE)
+    try:
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set(key, before)
     if available_now:
         query.awaitTermination()
     return query
@@ -87,7 +88,7 @@ def ingest_ratings(
             .option("checkpointLocation", f"{checkpoint}/{name}")
             .option("path", f"{output}/{name}")
         )
-        queries.append(_run(w, available_now))
+        queries.append(_run(w, feed.sparkSession, available_now))
     return queries
 
 
@@ -120,7 +121,7 @@ def item_rating_counts(
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(w, available_now)
+    return _run(w, feed.sparkSession, available_now)
 
 
 def current_item_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -173,7 +174,7 @@ def id_dictionary_stream(
         )
 
     w = feed.writeStream.foreachBatch(extend).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    return _run(w, feed.sparkSession, available_now)
 
 
 def current_id_dictionary(spark: SparkSession, output: str) -> DataFrame:
