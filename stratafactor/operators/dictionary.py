@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafactor.session import BROADCAST_ROW_LIMIT, materialize, write_and_read
+from stratafactor.session import materialize, write_and_read
 
 SIDES = ("user", "item")
 SIDE_COLUMN = {"user": "user_id", "item": "item_id"}

@@ -6,10 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest row count of a side that may be shipped whole to every task (broadcast join or a
-# chunk of vectors handed to a pandas function).  Sides above it take a shuffle path.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # Rows of vectors handed to one task at a time by the chunked all-pairs scorers.
 VECTOR_CHUNK_ROWS = 50_000
 
