@@ -25,6 +25,21 @@ def test_expected_shares_meet_the_targets(spark):
     assert mixed.probability.max() == pytest.approx(1.0)
 
 
+def test_one_document_of_a_rare_language_does_not_empty_the_sample(spark):
+    # made-up documents: two common languages, and a single text in a third
+    rows = [(k, "a b c d e", "en" if k % 2 else "de", f"s{k % 3}") for k in range(3000)] + [(3000, "a b c d e", "pt", "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    languages = {"en": 0.7, "de": 0.2, "other": 0.1}
+    mixed = mixing.mix_to_targets(docs, languages, {"prose": 1.0}, source_power=1.0)
+    found = mixed.toPandas()
+    assert (found.tokens * found.probability).sum() == pytest.approx(0.5 * found.tokens.sum(), rel=1e-3)
+    assert found.probability[found.language == "other"].tolist() == pytest.approx([1.0])
+    report = mixing.expected_shares(mixed, languages, {"prose": 1.0}, 1.0).where("kind = 'language'").toPandas()
+    share, shortfall = (dict(zip(report.value, report[c], strict=True)) for c in ("share", "shortfall"))
+    assert share["en"] / share["de"] == pytest.approx(3.5, rel=1e-3)
+    assert shortfall["other"] == pytest.approx(0.1 - 5 / (0.5 * 15005), abs=1e-4)
+
+
 def test_mixing_keeps_odd_rows_and_empty_tables(odd_documents, no_documents):
     mixed = mixing.mix_to_targets(odd_documents)
     assert mixed.count() == odd_documents.count()
