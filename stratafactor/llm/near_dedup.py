@@ -24,7 +24,8 @@ from stratafactor.session import materialize, read_table
 
 SHINGLE_WORDS = 5
 MINIMA = 128
-BANDS, BAND_ROWS = 64, 10
+BANDS, BAND_ROWS = 96, 8
+BAND_KEY_BITS = 48  # equal keys of unlike bands cost a comparison, never a wrong link
 CELL_ROWS = 256
 
 _rng = np.random.default_rng(20240229)
@@ -59,7 +60,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 def _band_keys(least: np.ndarray) -> np.ndarray:
     sums = (least[_BAND_MEMBERS].astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
-    return mixed(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    keys = mixed(sums + np.arange(BANDS, dtype=np.uint64)) >> np.uint64(64 - BAND_KEY_BITS)
+    return keys.view(np.int64)
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -97,10 +99,12 @@ def _candidate_cells(sketches: DataFrame) -> DataFrame:
         .where("place = 1")
         .select("doc_id", F.explode("bands").alias("band"))
     )
+    # most keys occur once: only their count is shuffled, and who has them is asked for the others
+    repeated = keys.groupBy("band").count().where("count > 1").select("band")
+    keys = materialize(keys.join(repeated, "band"), "bands")
     shared = (
         keys.groupBy("band")
         .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-        .where("members > 1")
         .groupBy("members", "who")
         .agg(F.min("band").alias("band"))
     )
@@ -203,8 +207,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     one shingle; null texts and texts without words have none and are linked with nothing.
     Rows without a doc_id are linked with nothing and kept.
 
-    Candidates are found with probability: 64 bands of 10 out of 128 minima miss a single link
-    at a similarity of 0.85 about once in ten thousand, and links of closer texts far less.
+    Candidates are found with probability: 96 bands of 8 out of 128 minima miss a single link
+    at a similarity of 0.80 about once in eight thousand, and at 0.85 about once in a million.
     Every reported link is confirmed on the full sets.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

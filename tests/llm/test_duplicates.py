@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from stratafactor.llm import near_dedup
 from stratafactor.llm.components import connected_components
 from stratafactor.llm.exact_dedup import exact_duplicates
 from stratafactor.llm.exchange import pack_for_owners, pack_sorted, unpack_sorted
@@ -65,6 +66,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, 85).collect()} == dict(enumerate(root))
 
 
+def test_bands_find_links_at_the_lowest_similarity():
+    equal = np.random.default_rng(3).random((50_000, near_dedup.MINIMA)) < 0.8
+    found = np.zeros(len(equal), bool)
+    for members in near_dedup._BAND_MEMBERS:
+        found |= equal[:, members].all(axis=1)
+    assert (~found).mean() < 0.0005
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k + 1, k) for k in range(60)] + [(101, 100)], "high long, low long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
