@@ -34,9 +34,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders that this process has named for its own intermediate tables.
+_own_folders: set[str] = set()
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's intermediate tables."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder from :func:`new_work_folder` whose tables are no longer read.
+
+    Only folders that this process has made itself can be discarded.
+    """
+    _own_folders.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
