@@ -97,8 +97,11 @@ class _Block:
         yield from self.items.frames(finite)
 
 
-def sgd_block_pass(decay: float, reg: float, tau0: float, n_before: int, rank: int):
-    """The function handed to ``mapInPandas``: streams sorted block rows, yields factors."""
+def sgd_block_pass(decay: float, reg: float, tau0: float, n_before: int, rank: int, step: float | None = None):
+    """The function handed to ``mapInPandas``: streams sorted block rows, yields factors.
+
+    ``step`` takes the place of the shrinking step size ``eps``.
+    """
 
     def run(batches):
         cur = None
@@ -125,7 +128,7 @@ def sgd_block_pass(decay: float, reg: float, tau0: float, n_before: int, rank: i
                     continue
                 u, i = users.place(int(uix[j])), items.place(int(iix[j]))
                 cur.k += 1
-                c = 2.0 * (tau0 + n_before + cur.k) ** (-decay)
+                c = 2.0 * ((tau0 + n_before + cur.k) ** (-decay) if step is None else step)
                 pu, qi = slice(u * rank, (u + 1) * rank), slice(i * rank, (i + 1) * rank)
                 p, q = users.values[pu], items.values[qi]
                 e = ratings[j] - sum([a * b for a, b in zip(p, q)])
@@ -151,8 +154,9 @@ def update_factors(
     reg: float,
     rank: int,
     tau0: float = 100.0,
+    step: float | None = None,
 ) -> DataFrame:
-    """One iteration of blockwise SGD.
+    """One iteration of blockwise SGD, with a constant step size if ``step`` is given.
 
     ``stratum`` holds the ratings ``(seq, item_idx, user_idx, rating)`` whose user and item
     share a block; ``factors`` holds every vector ``(side, idx, n, features)``.
@@ -187,5 +191,5 @@ def update_factors(
         .drop("_pkey")
     )
     return stream.mapInPandas(
-        sgd_block_pass(decay, reg, tau0, n_before, rank), FACTOR_SCHEMA
+        sgd_block_pass(decay, reg, tau0, n_before, rank, step), FACTOR_SCHEMA
     )

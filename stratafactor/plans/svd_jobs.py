@@ -164,7 +164,9 @@ def factorization_vs_svd_error(spark: SparkSession, folder: str) -> DataFrame:
     entries, s, d = keyed_svd(valid, f"{work}/svd")
     svd_err = sv.svd_error(cells_src.observed_entries(entries), s)
     enc = dic.encode_ratings(valid, d)
-    run = tr.factorize(enc, d, tr.DEFAULT_SETTINGS, f"{work}/run")
+    run, _ = tr.until_finite(
+        lambda own, path: tr.factorize(enc, d, own, path), tr.DEFAULT_SETTINGS, f"{work}/run", spark
+    )
     sgd_err = tr.final_error(enc, d, run.factors)
     return spark.createDataFrame(
         [("svd", s.k, svd_err), ("sgd", tr.DEFAULT_SETTINGS.rank, sgd_err)],

@@ -135,21 +135,13 @@ def stratum_counts(encoded: DataFrame, iterations: int, schedule: Schedule) -> D
     ``used_before`` is the running total over earlier iterations, the ``n`` of the step size.
     The running sum runs over only T rows.
     """
-    spark = encoded.sparkSession
-    its = spark.range(iterations).select(F.col("id").cast("int").alias("iteration"))
-    if iterations == 0:
-        return its.select("iteration", F.lit(0).cast("bigint").alias("ratings_used"),
-                          F.lit(0).cast("bigint").alias("used_before"))
-    counts = (
-        _iterations_exploded(encoded, iterations, schedule)
-        .groupBy(F.col("iteration").cast("int").alias("iteration"))
-        .agg(F.count(F.lit(1)).alias("ratings_used"))
-    )
-    w = Window.orderBy("iteration").rowsBetween(Window.unboundedPreceding, -1)
+    shared = [schedule("user", F.col("user_idx"), t) == schedule("item", F.col("item_idx"), t) for t in range(iterations)]
+    used = F.array(*[F.count_if(both) for both in shared]).cast("array<bigint>").alias("used")
+    before = Window.orderBy("iteration").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        its.join(F.broadcast(counts), "iteration", "left")
-        .select("iteration", F.coalesce("ratings_used", F.lit(0)).cast("bigint").alias("ratings_used"))
-        .withColumn("used_before", F.coalesce(F.sum("ratings_used").over(w), F.lit(0)).cast("bigint"))
+        encoded.agg(used)
+        .select(F.posexplode("used").alias("iteration", "ratings_used"))
+        .withColumn("used_before", F.coalesce(F.sum("ratings_used").over(before), F.lit(0)))
     )
 
 
@@ -218,6 +210,13 @@ def _completed_iterations(spark, folder: str) -> list[int]:
     return sorted(done)
 
 
+def _require_finite(factors: DataFrame, t: int, settings: Settings) -> DataFrame:
+    """``factors`` after iteration ``t``, unless a block diverged, which leaves null vectors."""
+    if not factors.where(F.col("features").isNull()).isEmpty():
+        raise TrainingDiverged(f"iteration {t + 1} of {settings} left vectors that are not finite")
+    return factors
+
+
 def _check_settings(spark, folder: str, settings: Settings) -> None:
     path = f"{folder}/settings"
     want = {k: float(v) for k, v in asdict(settings).items()}
@@ -238,9 +237,13 @@ def with_rating_counts(start: DataFrame, encoded: DataFrame) -> DataFrame:
 
 
 def next_factors(
-    encoded: DataFrame, factors: DataFrame, settings: Settings, schedule: Schedule, t: int, n_before: int, keys: list[int]
+    encoded: DataFrame, factors: DataFrame, settings: Settings, schedule: Schedule, t: int, n_before: int, keys: list[int],
+    step: float | None = None,
 ) -> DataFrame:
-    """Factors after iteration ``t``; ``keys`` gives every block its own task."""
+    """Factors after iteration ``t``; ``keys`` gives every block its own task.
+
+    With ``step`` all updates of the iteration use that step size.
+    """
     ub = schedule("user", F.col("user_idx"), t)
     ib = schedule("item", F.col("item_idx"), t)
     key_array = F.array(*[F.lit(k).cast("bigint") for k in keys])
@@ -256,9 +259,23 @@ def next_factors(
         reg=settings.reg,
         rank=settings.rank,
         tau0=settings.tau0,
+        step=step,
     )
 
 
+def start_run(
+    encoded: DataFrame, dictionary: IdDictionary, settings: Settings, folder: str, start: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Ratings and start vectors of the run in ``folder``, stored there when it begins."""
+    if dictionary.n_users == 0 or dictionary.n_items == 0:
+        raise ValueError("training: no valid ratings in the input")
+    _check_settings(encoded.sparkSession, folder, settings)
+    enc = stored(encoded.select("seq", "item_idx", "user_idx", "rating"), f"{folder}/encoded")
+    if start is None:
+        start = initial_factors(index_table(dictionary), settings.rank, settings.seed)
+    return enc, stored(with_rating_counts(start, enc), f"{folder}/init")
+
+
 def factorize(
     encoded: DataFrame,
     dictionary: IdDictionary,
@@ -275,32 +292,25 @@ def factorize(
     ``(side, idx, features)``; by default uniform on [0, 1) from the seed.  ``schedule``: the
     block draw, random per iteration by default.  ``stop_after`` ends the call after that many
     completed iterations (a later call with the same folder resumes).  Zero iterations return
-    the initial factors.  Empty input fails.
+    the initial factors.  Empty input fails, and so does a run whose vectors stop being finite, also
+    when it is resumed.
     """
     spark = encoded.sparkSession
-    if dictionary.n_users == 0 or dictionary.n_items == 0:
-        raise ValueError("training: no valid ratings in the input")
     schedule = schedule or random_schedule(settings.blocks, settings.seed)
-    _check_settings(spark, folder, settings)
-
-    enc = stored(encoded.select("seq", "item_idx", "user_idx", "rating"), f"{folder}/encoded")
+    enc, factors = start_run(encoded, dictionary, settings, folder, start)
 
     counts = [
         (r["iteration"], r["ratings_used"], r["used_before"])
         for r in stratum_counts(enc, settings.iterations, schedule).orderBy("iteration").collect()
     ]
 
-    if start is None:
-        start = initial_factors(index_table(dictionary), settings.rank, settings.seed)
-    factors = stored(with_rating_counts(start, enc), f"{folder}/init")
-
     done = [t for t in _completed_iterations(spark, folder) if t < settings.iterations]
     first = 0
     if done:
         last = done[-1]
         if done != list(range(last + 1)):
             raise ValueError(f"run folder {folder} has gaps in its iterations: {done}")
-        factors = spark.read.parquet(f"{folder}/{_iter_name(last)}")
+        factors = _require_finite(spark.read.parquet(f"{folder}/{_iter_name(last)}"), last, settings)
         first = last + 1
 
     keys = block_partition_keys(spark, settings.blocks)
@@ -309,9 +319,7 @@ def factorize(
         if stop_after is not None and completed >= stop_after:
             break
         new = next_factors(enc, factors, settings, schedule, t, counts[t][2], keys)
-        factors = write_and_read(new, f"{folder}/{_iter_name(t)}")
-        if not factors.where(F.col("features").isNull()).isEmpty():
-            raise TrainingDiverged(f"iteration {t + 1} of {settings} left vectors that are not finite")
+        factors = _require_finite(write_and_read(new, f"{folder}/{_iter_name(t)}"), t, settings)
         completed = t + 1
         if on_iteration is not None:
             on_iteration(t + 1, factors)

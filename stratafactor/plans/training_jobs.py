@@ -16,6 +16,7 @@ from stratafactor.functions.vectors import dot
 from stratafactor.operators import dictionary as dic
 from stratafactor.operators.export import number_line
 from stratafactor.plans import training as tr
+from stratafactor.plans.adaptive import factorize_adaptive
 from stratafactor.session import new_work_folder, read_table, stored, write_and_read
 from stratafactor.sources import lines as lines_src
 from stratafactor.sources import ratings as ratings_src
@@ -87,6 +88,23 @@ def train_factors_example_settings(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def train_adaptive(ratings: DataFrame, settings: tr.Settings, folder: str, **kw) -> DataFrame:
+    """Train on a ratings table with a step size that follows the error, and return the log.
+
+    The vectors go to ``{folder}/user_factors`` and ``{folder}/item_factors``, keyed by original ID.  A
+    stopped run goes on when called again with the same folder.
+    """
+    ids, encoded = prepare(ratings_src.valid_ratings(ratings), folder)
+    run = factorize_adaptive(encoded, ids, settings, f"{folder}/run", **kw)
+    write_factor_tables(dic.decode_factors(run.factors.select("side", "idx", "features"), ids), folder)
+    return run.log
+
+
+def train_factors_adaptive_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Step size, decision and objective of each iteration with the example settings."""
+    return train_adaptive(read_table(spark, folder, "ratings"), tr.EXAMPLE_SETTINGS, new_work_folder(spark, "train-adaptive"))
+
+
 def train_text_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -225,9 +243,7 @@ def stratum_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Squared error on observed cells after each iteration of default training; 0 = untrained."""
-    work = new_work_folder(spark, "loss-curve")
-    d, enc = _encoded(spark, folder, work)
-    return tr.loss_curve(enc, d, tr.DEFAULT_SETTINGS, f"{work}/run")
+    return training_curve_of(spark, read_table(spark, folder, "ratings"), new_work_folder(spark, "loss-curve"))
 
 
 def settings_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,13 +275,15 @@ def resume_interrupted_training(spark: SparkSession, folder: str) -> DataFrame:
     true when the vector equals the uninterrupted run's exactly.
     """
     work = new_work_folder(spark, "resume")
-    s = tr.DEFAULT_SETTINGS
     d, enc = _encoded(spark, folder, work)
-    first = tr.factorize(enc, d, s, f"{work}/interrupted", stop_after=2)
-    if first.completed != min(2, s.iterations):
-        raise RuntimeError("the interrupted run did not stop where asked")
-    resumed = tr.factorize(enc, d, s, f"{work}/interrupted")
-    straight = tr.factorize(enc, d, s, f"{work}/straight")
+
+    def train_twice(own, path):
+        first = tr.factorize(enc, d, own, f"{path}/interrupted", stop_after=2)
+        if first.completed != min(2, own.iterations):
+            raise RuntimeError("the interrupted run did not stop where asked")
+        return tr.factorize(enc, d, own, f"{path}/interrupted"), tr.factorize(enc, d, own, f"{path}/straight")
+
+    (resumed, straight), _ = tr.until_finite(train_twice, tr.DEFAULT_SETTINGS, f"{work}/runs", spark)
     a = dic.decode_factors(resumed.factors.select("side", "idx", "features"), d)
     b = dic.decode_factors(straight.factors.select("side", "idx", "features"), d).withColumnRenamed(
         "features", "_ref"
@@ -275,14 +293,6 @@ def resume_interrupted_training(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rating_matrix_training_error(spark: SparkSession, ratings: DataFrame, work: str) -> float:
-    """Error on observed cells of the default training job on ``ratings``."""
-    valid = ratings_src.valid_ratings(ratings)
-    d, enc = prepare(valid, work)
-    run = tr.factorize(enc, d, tr.DEFAULT_SETTINGS, f"{work}/run")
-    return tr.final_error(enc, d, run.factors)
-
-
 def usable_ratings(ratings: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid ratings; with ``dedupe=False`` rows sharing a seq are all kept as samples."""
     if dedupe:
@@ -300,7 +310,10 @@ def training_curve_of(
     """
     valid = usable_ratings(ratings, dedupe)
     d, enc = prepare(valid, work)
-    return tr.loss_curve(enc, d, tr.DEFAULT_SETTINGS, f"{work}/run")
+    curve, _ = tr.until_finite(
+        lambda own, path: tr.loss_curve(enc, d, own, path), tr.DEFAULT_SETTINGS, f"{work}/run", spark
+    )
+    return curve
 
 
 def split_latest(valid: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
