@@ -96,6 +96,17 @@ def inner_products(table: DataFrame, M: np.ndarray, m: int = 0) -> np.ndarray:
     return found
 
 
+def plus(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Sum of two tall matrices that have the same indices."""
+    other = right.withColumnRenamed("vec", "_right")
+    return left.join(other, "idx").select("idx", F.zip_with("vec", "_right", lambda a, b: a + b).alias("vec"))
+
+
+def cross_products(left: DataFrame, right: DataFrame, m: int, width: int) -> np.ndarray:
+    """``L^T R`` for tall matrices of m and ``width`` columns; indices that only one has count as zero."""
+    return inner_products(beside(left, right), np.vstack([np.zeros((m, width)), np.eye(width)]), m)[:m]
+
+
 def whitening(G: np.ndarray, floor: float = 0.0, rel_tol: float = 1e-7) -> np.ndarray:
     """M for which K M has orthonormal columns, given ``G = K^T K``.
 
