@@ -107,6 +107,17 @@ def id_dictionary(valid: DataFrame, path: str | None = None) -> IdDictionary:
     return IdDictionary(table, sizes.get("user", 0), sizes.get("item", 0))
 
 
+def extend_dictionary(known: IdDictionary, valid: DataFrame, path: str) -> IdDictionary:
+    """``known`` with the IDs of ``valid`` that it lacks numbered behind its own; written to ``path``."""
+    table, sizes = known.table.select("side", "id", "idx"), []
+    for side in SIDES:
+        new = first_seen(valid, side).join(known.side(side), "id", "left_anti")
+        numbered, added = dense_index(new, "first_seq", start=known.size(side))
+        table = table.unionByName(numbered.select(F.lit(side).alias("side"), "id", "idx"))
+        sizes.append(known.size(side) + added)
+    return IdDictionary(write_and_read(table, path), *sizes)
+
+
 def encode_ratings(valid: DataFrame, dictionary: IdDictionary) -> DataFrame:
     """Replace IDs with dense indices: ``(seq, item_idx, user_idx, rating)``, item first.
 

@@ -61,8 +61,8 @@ def random_schedule(blocks: int, seed: int) -> Schedule:
     return lambda side, idx, t: block_of(side, idx, blocks, seed, t)
 
 
-def rotating_schedule(blocks: int) -> Schedule:
-    """Deterministic rotation: user j in block j mod B, item i in block (i + t) mod B.
+def rotating_schedule(blocks: int, shift: int = 1) -> Schedule:
+    """Deterministic rotation: user j in block j mod B, item i in block (i + shift t) mod B.
 
     After B iterations every (user bucket, item bucket) pair has been visited once, the
     stratum sequence of the original stratified SGD formulation.
@@ -71,7 +71,7 @@ def rotating_schedule(blocks: int) -> Schedule:
     def sched(side, idx, t):
         if side == "user":
             return F.pmod(idx, F.lit(blocks)).cast("int")
-        return F.pmod(idx + F.lit(t), F.lit(blocks)).cast("int")
+        return F.pmod(idx + F.lit(shift * t), F.lit(blocks)).cast("int")
 
     return sched
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stratafactor.functions.vectors import dot
 from stratafactor.operators import dictionary as dic
+from stratafactor.operators.blocks import balanced_blocks, block_dictionary
 from stratafactor.operators.export import number_line
 from stratafactor.plans import training as tr
 from stratafactor.plans.adaptive import factorize_adaptive
@@ -22,23 +23,33 @@ from stratafactor.sources import lines as lines_src
 from stratafactor.sources import ratings as ratings_src
 
 
-def prepare(valid: DataFrame, folder: str):
+def prepare(valid: DataFrame, folder: str, equal_blocks: int | None = None):
     """Dictionary (written to ``{folder}/ids``) and encoded ratings of valid ratings.
 
+    With ``equal_blocks`` IDs are numbered by blocks of nearly equal load, see
+    :func:`blocks.block_dictionary`.
+
     The ratings are kept in ``{folder}/valid``.  A job resumed with the same folder goes on with
     them, so every ID keeps its index whatever has arrived since.
     """
     valid = ratings_src.require_rows(stored(valid, f"{folder}/valid"), "training")
-    d = dic.id_dictionary(valid, f"{folder}/ids")
+    if equal_blocks:
+        d = block_dictionary(balanced_blocks(dic.rating_counts(valid), equal_blocks), equal_blocks, f"{folder}/ids")
+    else:
+        d = dic.id_dictionary(valid, f"{folder}/ids")
     return d, dic.encode_ratings(valid, d)
 
 
-def train_and_decode(valid: DataFrame, settings: tr.Settings, folder: str, **kw):
+def train_and_decode(valid: DataFrame, settings: tr.Settings, folder: str, equal_load: bool = False, **kw):
     """Train on valid ratings; returns ``(keyed factors (side, id, features), run, dict)``.
 
-    Runs that diverge are repeated with other random draws, see :func:`training.until_finite`.
+    Runs that diverge are repeated with other random draws, see :func:`training.until_finite`.  With
+    ``equal_load`` users and items stay in blocks of nearly equal load, and in iteration t the users of
+    block b meet the items of block b + t, in place of random buckets.
     """
-    d, enc = prepare(valid, folder)
+    d, enc = prepare(valid, folder, settings.blocks if equal_load else None)
+    if equal_load:
+        kw["schedule"] = tr.rotating_schedule(settings.blocks, shift=-1)
     run, _ = tr.until_finite(
         lambda own, path: tr.factorize(enc, d, own, path, **kw), settings, f"{folder}/run", valid.sparkSession
     )
@@ -227,6 +238,12 @@ def block_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return tr.block_assignment(tr.index_table(d), s.iterations, tr.random_schedule(s.blocks, s.seed))
 
 
+def equal_load_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and items of the ratings table in 20 blocks of nearly equal load."""
+    valid = ratings_src.valid_ratings(read_table(spark, folder, "ratings"))
+    return balanced_blocks(dic.rating_counts(valid), tr.EXAMPLE_SETTINGS.blocks)
+
+
 def stratum_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings used in each of 5 iterations with 5 buckets, and their block."""
     s = tr.DEFAULT_SETTINGS

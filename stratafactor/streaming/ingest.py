@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratafactor.operators.dictionary import dense_index
+from stratafactor.operators.refresh import ridge_sums, ridge_vectors, vector_length
 from stratafactor.session import list_folders
 from stratafactor.sources.ratings import is_valid_rating
 
@@ -124,19 +125,52 @@ def item_rating_counts(
     return _run(w, feed.sparkSession, available_now)
 
 
+def latest_changes(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """The row that the latest batch under ``output`` has for each ``key``."""
+    changes = spark.read.parquet(output)
+    rest = [c for c in changes.columns if c not in (key, "batch")]
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("latest"))
+    return latest.select(key, "latest.*")
+
+
 def current_item_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest row per item among the change batches written by :func:`item_rating_counts`."""
-    changes = spark.read.parquet(output)
-    latest = changes.groupBy("item_id").agg(
-        F.max_by(F.struct("n_ratings", "rating_sum", "last_loaded_at"), F.col("batch")).alias("s")
-    )
-    return latest.select(
-        "item_id",
-        F.col("s.n_ratings").alias("n_ratings"),
-        F.col("s.rating_sum").alias("rating_sum"),
-        F.col("s.last_loaded_at").alias("last_loaded_at"),
+    return latest_changes(spark, output, "item_id")
+
+
+def user_vectors(
+    feed: DataFrame, item_vectors: DataFrame, output: str, checkpoint: str, reg: float = 0.01, available_now: bool = True
+):
+    """Keep user vectors current while ratings stream in and the item vectors stay as they are.
+
+    A user's vector is the ridge regression of all their usable ratings on the vectors of the rated items,
+    so new users have one from their first rating on.  The stream keeps its sums of products, a few numbers
+    per user, and each micro-batch solves them anew for the users it brings ratings of.  Copies of a seq
+    are counted once, however far apart they arrive.  Changed users go to ``{output}/batch=N``, which a replayed
+    batch overwrites; :func:`current_user_vectors` reads the latest row per user.
+    """
+    known = item_vectors.where(F.col("features").isNotNull()).select("item_id", "features")
+    rank = vector_length(known)
+    sums = (
+        feed.where(is_valid_rating())
+        .select("seq", "user_id", "item_id", "rating", "loaded_at")
+        .dropDuplicates(["seq"])
+        .join(known, "item_id")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_ratings"), F.max("loaded_at").alias("last_loaded_at"), *ridge_sums(rank))
     )
 
+    def write_changes(batch: DataFrame, batch_id: int):
+        ridge_vectors(batch, rank, reg).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    w = sums.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint)
+    return _run(w, feed.sparkSession, available_now)
+
+
+def current_user_vectors(spark: SparkSession, output: str) -> DataFrame:
+    """``(user_id, n_ratings, last_loaded_at, features)``: the latest row per user of :func:`user_vectors`."""
+    return latest_changes(spark, output, "user_id")
+
 
 def id_dictionary_stream(
     feed: DataFrame, output: str, checkpoint: str, available_now: bool = True

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafactor.session import new_work_folder
+from stratafactor.session import new_work_folder, read_table
 from stratafactor.streaming import ingest
 
 
@@ -41,3 +41,11 @@ def streaming_id_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     feed = ingest.rating_feed(spark, feed_path(folder))
     ingest.id_dictionary_stream(feed, f"{work}/out", f"{work}/checkpoint")
     return ingest.current_id_dictionary(spark, f"{work}/out")
+
+
+def streaming_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """User vectors kept current by the stream of ratings, with the item vectors of the trained model."""
+    work = new_work_folder(spark, "stream-users")
+    feed = ingest.rating_feed(spark, feed_path(folder))
+    ingest.user_vectors(feed, read_table(spark, folder, "item_factors"), f"{work}/out", f"{work}/checkpoint")
+    return ingest.current_user_vectors(spark, f"{work}/out")
