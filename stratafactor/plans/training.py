@@ -180,12 +180,18 @@ def rating_cells_by_index(encoded: DataFrame) -> DataFrame:
     )
 
 
-def cells_squared_error(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """DataFrame with one row: the squared error of ``factors`` on index cells."""
+def with_predictions(cells: DataFrame, factors: DataFrame) -> DataFrame:
+    """``cells(user_idx, item_idx, ...)`` with their ``prediction`` by ``factors``."""
     u = factors.where(F.col("side") == "user").select(F.col("idx").alias("user_idx"), F.col("features").alias("_p"))
     i = factors.where(F.col("side") == "item").select(F.col("idx").alias("item_idx"), F.col("features").alias("_q"))
-    j = cells.join(i, "item_idx").join(u, "user_idx")
-    return j.agg(F.sum(F.pow(F.col("value") - dot("_p", "_q"), 2)).alias("squared_error"))
+    joined = cells.join(i, "item_idx").join(u, "user_idx")
+    return joined.withColumn("prediction", dot("_p", "_q")).drop("_p", "_q")
+
+
+def cells_squared_error(cells: DataFrame, factors: DataFrame) -> DataFrame:
+    """DataFrame with one row: the squared error of ``factors`` on index cells."""
+    off = F.col("value") - F.col("prediction")
+    return with_predictions(cells, factors).agg(F.sum(F.pow(off, 2)).alias("squared_error"))
 
 
 @dataclass
@@ -264,13 +270,18 @@ def next_factors(
 
 
 def start_run(
-    encoded: DataFrame, dictionary: IdDictionary, settings: Settings, folder: str, start: DataFrame | None = None
+    encoded: DataFrame, dictionary: IdDictionary, settings: Settings, folder: str, start: DataFrame | None = None,
+    copy: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Ratings and start vectors of the run in ``folder``, stored there when it begins."""
+    """Ratings and start vectors of the run in ``folder``, stored there when it begins.
+
+    Without ``copy`` the ratings are read from where they are, which must be a table that stays.
+    """
     if dictionary.n_users == 0 or dictionary.n_items == 0:
         raise ValueError("training: no valid ratings in the input")
     _check_settings(encoded.sparkSession, folder, settings)
-    enc = stored(encoded.select("seq", "item_idx", "user_idx", "rating"), f"{folder}/encoded")
+    enc = encoded.select("seq", "item_idx", "user_idx", "rating")
+    enc = stored(enc, f"{folder}/encoded") if copy else enc
     if start is None:
         start = initial_factors(index_table(dictionary), settings.rank, settings.seed)
     return enc, stored(with_rating_counts(start, enc), f"{folder}/init")
@@ -285,6 +296,7 @@ def factorize(
     schedule: Schedule | None = None,
     stop_after: int | None = None,
     on_iteration: Callable[[int, DataFrame], None] | None = None,
+    copy: bool = True,
 ) -> TrainingRun:
     """Train user and item factors by blockwise SGD, persisting each iteration in ``folder``.
 
@@ -292,12 +304,12 @@ def factorize(
     ``(side, idx, features)``; by default uniform on [0, 1) from the seed.  ``schedule``: the
     block draw, random per iteration by default.  ``stop_after`` ends the call after that many
     completed iterations (a later call with the same folder resumes).  Zero iterations return
-    the initial factors.  Empty input fails, and so does a run whose vectors stop being finite, also
+    the initial factors.  ``copy`` is that of :func:`start_run`.  Empty input fails, and so does a run whose vectors stop being finite, also
     when it is resumed.
     """
     spark = encoded.sparkSession
     schedule = schedule or random_schedule(settings.blocks, settings.seed)
-    enc, factors = start_run(encoded, dictionary, settings, folder, start)
+    enc, factors = start_run(encoded, dictionary, settings, folder, start, copy)
 
     counts = [
         (r["iteration"], r["ratings_used"], r["used_before"])
