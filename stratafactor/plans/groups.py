@@ -25,10 +25,7 @@ GROUPS = 5
 # Vectors from which the first groups are made; all others join the nearest.
 START_SAMPLE = 20_000
 # The steps end once no more than this share of the IDs changes its group.
-SETTLED = 0.002
-
-OTHER = {"user": "item", "item": "user"}
-
+SETTLED = 0.005
 
 def _centres(points: np.ndarray, groups: int, seed: int, starts: int = 20, rounds: int = 30) -> np.ndarray:
     """The best of several k-means runs, each started from points that lie far apart."""
@@ -65,43 +62,49 @@ def _first_groups(cells: DataFrame, vectors: DataFrame, side: str, rank: int, gr
     return points.select("idx", nearest["g"].alias("group_no"))
 
 
-def _pair_means(cells: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rating counts and means of each pair of a user and an item group, the overall mean where there are none."""
-    count, total = np.zeros((groups, groups)), np.zeros((groups, groups))
-    for u, i, n, s in cells.groupBy("user_group", "item_group").agg(F.sum("n"), F.sum("total")).collect():
-        count[u, i], total[u, i] = n, s
-    return count, np.where(count > 0, total / np.maximum(count, 1), total.sum() / count.sum())
+def _means(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Mean rating of each pair of groups, the overall mean where there are no ratings."""
+    return np.where(count > 0, total / np.maximum(count, 1), total.sum() / count.sum())
+
+
+def _sums(cells: DataFrame, side: str, others: DataFrame, groups: int) -> DataFrame:
+    """``(idx, n0.., t0..)``: number and sum of each ID's ratings per group of the other side."""
+    own, other = ("row_idx", "col_idx") if side == "user" else ("col_idx", "row_idx")
+    within = lambda g, c: F.sum(F.when(F.col("other_group") == g, F.col(c)).otherwise(0))
+    grouped = others.select(F.col("idx").alias(other), F.col("group_no").alias("other_group"))
+    return cells.join(grouped, other).groupBy(F.col(own).alias("idx")).agg(
+        *[within(g, "n").alias(f"n{g}") for g in range(groups)], *[within(g, "total").alias(f"t{g}") for g in range(groups)]
+    )
 
 
-def _refit(cells: DataFrame, side: str, means: np.ndarray, old: DataFrame) -> DataFrame:
-    """``(idx, group_no, moved, loss)``: the group that fits each ID of ``side`` best.
+def _refit(sums: DataFrame, means: np.ndarray) -> DataFrame:
+    """``sums(idx, n0.., t0.., group_no)`` with the group that fits best, whether it has ``moved``, and the ``loss``.
 
-    An ID keeps its ``old`` group unless another fits better.  ``loss`` is by how much its ratings miss the means,
-    less what no choice of group can change.
+    ``means`` has a line for each group of this side.  An ID keeps its group unless another fits better.  The loss is
+    by how much its ratings miss the means, less what no choice of group can change.
     """
-    groups, key = len(means), "row_idx" if side == "user" else "col_idx"
-    means = means if side == "user" else means.T
-    at = lambda g, c: F.sum(F.when(F.col(f"{OTHER[side]}_group") == g, F.col(c)).otherwise(0))
-    sums = cells.groupBy(F.col(key).alias("idx")).agg(
-        *[at(g, "n").alias(f"n{g}") for g in range(groups)], *[at(g, "total").alias(f"t{g}") for g in range(groups)]
-    )
     loss = lambda row: sum((float(m) ** 2 * F.col(f"n{g}") - 2 * float(m) * F.col(f"t{g}") for g, m in enumerate(row)), F.lit(0.0))
-    sums = sums.join(old.select("idx", "group_no"), "idx")
     options = [
         F.struct(F.round(loss(row), 9).alias("loss"), (F.col("group_no") != g).alias("moved"), F.lit(g).alias("g"))
         for g, row in enumerate(means)
     ]
     best = F.array_min(F.array(*options))
-    return sums.select("idx", best["g"].alias("group_no"), best["moved"].alias("moved"), best["loss"].alias("loss"))
+    return sums.withColumns({"loss": best["loss"], "moved": best["moved"], "group_no": best["g"]})
+
+
+def _summary(fitted: DataFrame, groups: int) -> tuple[dict[int, int], int, np.ndarray, np.ndarray]:
+    """Sizes of the groups, IDs that moved, and number and sum of ratings per group and other group."""
+    parts = [f"{c}{g}" for c in "nt" for g in range(groups)]
+    rows = fitted.groupBy("group_no").agg(F.count("*"), F.count_if("moved"), *[F.sum(c) for c in parts]).collect()
+    both = np.zeros((groups, 2 * groups))
+    for r in rows:
+        both[r[0]] = r[3:]
+    return {r[0]: r[1] for r in rows}, sum(r[2] for r in rows), both[:, :groups], both[:, groups:]
 
 
-def _without_gaps(found: DataFrame, groups: int) -> DataFrame:
+def _without_gaps(found: DataFrame, sizes: dict[int, int], groups: int) -> DataFrame:
     """Give each empty group the worst fitting ID of a group that has others."""
-    sizes = {g: n for g, n in found.groupBy("group_no").count().collect()}
-    empty = [g for g in range(groups) if g not in sizes]
-    if not empty:
-        return found
-    taken = []
+    empty, taken = [g for g in range(groups) if g not in sizes], []
     for r in found.orderBy(F.desc("loss"), "idx").limit(2 * groups + 1).collect():
         if len(taken) < len(empty) and sizes[r["group_no"]] > 1:
             sizes[r["group_no"]] -= 1
@@ -114,7 +117,7 @@ def group_ratings(valid: DataFrame, folder: str, groups: int = GROUPS, rounds: i
     """Put users and items into ``groups`` groups each, so that ratings between two groups are alike.
 
     Returns ``side``, ``id``, ``group_no`` and ``n_ratings``; ``{folder}/pairs`` gets the mean and number of ratings of each
-    pair of groups.  Ratings of a pair of IDs all count.  A side with at least ``groups`` IDs has no empty group.
+    pair of groups.  Ratings of a pair of IDs all count.  A side has no empty group, unless it has fewer IDs than groups.
     Fails if the groups still change after ``rounds`` rounds.
     """
     spark = valid.sparkSession
@@ -124,30 +127,32 @@ def group_ratings(valid: DataFrame, folder: str, groups: int = GROUPS, rounds: i
     cells = write_and_read(cells.agg(F.count("*").alias("n"), F.sum("rating").alias("total")), f"{folder}/cells")
     found = _start(cells, sizes, groups, folder, seed)
 
-    def grouped() -> DataFrame:
-        joined = cells
-        for side, key in (("user", "row_idx"), ("item", "col_idx")):
-            joined = joined.join(found[side].select(F.col("idx").alias(key), F.col("group_no").alias(f"{side}_group")), key)
-        return joined
+    start = _sums(cells, "user", found["item"], groups).join(found["user"], "idx").withColumn("moved", F.lit(False))
+    _, _, count, total = _summary(start, groups)
 
     older = {}
     for _ in range(rounds):
-        moved = 0
+        changed = 0
         for side in dic.SIDES:
-            _, means = _pair_means(grouped(), groups)
-            new = materialize(_refit(grouped(), side, means, found[side]), "fitted")
+            # counts and means have a line for each group of the side before, so of the other one now
+            means = _means(count, total) if not older else _means(count, total).T
+            sums = _sums(cells, side, found["item" if side == "user" else "user"], groups)
             path = new_work_folder(spark, "groups")
-            found[side] = write_and_read(_without_gaps(new, groups) if sizes[side] >= groups else new, path)
-            moved += new.where("moved").count()
+            fitted = write_and_read(_refit(sums.join(found[side].select("idx", "group_no"), "idx"), means), path)
+            members, moved, count, total = _summary(fitted, groups)
+            if len(members) < min(groups, sizes[side]):
+                fitted = materialize(_without_gaps(fitted, members, groups), "filled")
+                _, _, count, total = _summary(fitted, groups)
+            found[side], changed = fitted, changed + moved
             if side in older:
                 discard(spark, older[side])
             older[side] = path
-        if moved <= SETTLED * sum(sizes.values()):
+        if changed <= SETTLED * sum(sizes.values()):
             break
     else:
         raise RuntimeError(f"the groups still change after {rounds} rounds")
 
-    count, means = _pair_means(grouped(), groups)
+    count, means = count.T, _means(count, total).T
     pairs = [(u, i, int(count[u, i]), float(means[u, i])) for u in range(groups) for i in range(groups) if count[u, i]]
     schema = "user_group int, item_group int, n_ratings bigint, mean_rating double"
     spark.createDataFrame(pairs, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/pairs")
