@@ -21,13 +21,14 @@ from stratafactor.session import read_table
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 _BLOCK_LETTERS = 1 << 19
+# Trigram counts of texts held at once.
+_TABLE_COUNTS = 1 << 23
 
 
 @cache
-def _letter_vector(letter: int, place: int) -> np.ndarray:
-    """Random signs of a letter, rotated by its place; zero (no letter) has a vector too."""
-    signs = np.random.default_rng(letter).integers(0, 2, DIMENSIONS, dtype=np.int8) * 2 - 1
-    return np.roll(signs, place).astype(np.float32)
+def _letter_vector(letter: int) -> np.ndarray:
+    """Random signs of a letter; zero (no letter) has a vector too."""
+    return np.random.default_rng(letter).integers(0, 2, DIMENSIONS, dtype=np.int8) * 2 - 1
 
 
 @cache
@@ -73,13 +74,20 @@ def bundle(letters: list[np.ndarray], rows: np.ndarray, height: int) -> np.ndarr
         return np.zeros((height, DIMENSIONS), np.float32)
     trigrams, column = _distinct(codes, width**3)
     result = np.zeros((height, DIMENSIONS), np.float32)
-    counts = np.bincount(row[1:-1][inside] * len(trigrams) + column, minlength=height * len(trigrams))
-    counts = counts.reshape(height, -1).astype(np.float32)
-    first, middle, last = (np.array([_letter_vector(int(a), p) for a in alphabet]) for p in (2, 1, 0))
-    for start in range(0, len(trigrams), 8192):
-        part = trigrams[start:start + 8192]
-        vectors = first[part // width**2] * middle[part // width % width] * last[part % width]
-        result += counts[:, start:start + 8192] @ vectors
+    # many short texts in large alphabets share few trigrams, so the table of counts is cut into columns
+    step = min(8192, max(64, _TABLE_COUNTS // height))
+    row = row[1:-1][inside]
+    if len(trigrams) > step:
+        order = np.argsort(column)
+        row, column = row[order], column[order]
+    signs = np.array([_letter_vector(int(a)) for a in alphabet], np.int8)
+    first, middle = np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1)  # a letter is rotated by its place
+    for start in range(0, len(trigrams), step):
+        part = trigrams[start:start + step]
+        own = slice(*np.searchsorted(column, (start, start + step))) if len(trigrams) > step else slice(None)
+        counts = np.bincount(row[own] * len(part) + column[own] - start, minlength=height * len(part))
+        vectors = first[part // width**2] * middle[part // width % width] * signs[part % width]
+        result += counts.reshape(height, -1).astype(np.float32) @ vectors.astype(np.float32)
     return result
 
 

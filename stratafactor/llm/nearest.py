@@ -117,7 +117,7 @@ def _best_in_cell(k: int):
     return best
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, ranges: int = RANGES) -> DataFrame:
     """The ``k`` nearest rows found for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.  ``is_query`` is a
@@ -126,17 +126,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     an unusual length, or hold null or non-finite values take no part.
 
     Every vector is indexed.  Of equal vectors the k + 1 smallest ids are, because no other can
-    be among the nearest k.  A query sees about a twentieth of each of the 24 curves, and all rows
-    where there are few.
+    be among the nearest k; a row given several times counts once.
+
+    Each of the 24 curves is cut into ``ranges`` parts of equal size, but none of less than 64 rows, and a
+    query sees three parts of each: about a twentieth of the rows by default.  With up to two parts it sees all
+    rows and the result is exact.
     """
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    rows = _usable(vectors).withColumn("query", is_query).withColumn("place", F.row_number().over(same))
+    rows = _usable(vectors).withColumn("query", is_query).withColumn("place", F.dense_rank().over(same))
     asked = _usable(vectors).where(is_query).withColumn("query", F.lit(True)).withColumn("place", F.lit(0))
-    indexed = rows.where(F.col("place") <= k + 1).withColumn("query", F.lit(False))
+    indexed = rows.where(F.col("place") <= k + 1).dropDuplicates(["embedding", "vec_id"]).withColumn("query", F.lit(False))
     points = materialize(_on_curves(indexed.unionByName(asked)), "curves")
 
     count = points.where("not query").count()
-    ranges = max(1, min(RANGES, count // LEAST_RANGE_ROWS))
+    ranges = max(1, min(ranges, count // LEAST_RANGE_ROWS))
     salts = max(1, -(-count // (ranges * CELL_ROWS)))
     keys = points.where("not query").select(F.posexplode("curve_keys").alias("curve", "key"))
     shares = [i / ranges for i in range(1, ranges)] or [0.5]

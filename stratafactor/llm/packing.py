@@ -81,7 +81,8 @@ class ChunkIds(dict):
 
     def _unknown(self, chunks: list[str]) -> set[str]:
         new = {c for c in chunks if c not in self}
-        ended = {c for c in new if c[-1] in ".," and c[:-1].isalpha()}
+        # some capitals turn into a letter and a mark, to which the sign behind would be joined
+        ended = {c for c in new if c[-1] in ".," and c[:-1].isalpha() and c[-2].lower()[-1].isalpha()}
         stems = {c[:-1] for c in ended} | ({".", ","} if ended else set())
         return (new - ended) | {c for c in stems if c not in self}
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -90,6 +91,15 @@ def test_cached_ids_equal_those_of_the_whole_text(text, tokenizer_dir):
     assert np.frombuffer(packing.ChunkIds(path).encode(text), "<u4").tolist() == ids
 
 
+def test_cached_ids_are_exact_in_all_scripts(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, packing.TOKENIZER_FILE)
+    whole, cached, draw = Tokenizer.from_file(path), packing.ChunkIds(path), random.Random(1)
+    letters, others = "abXYZİıßŁÉéñÀǅΐΣςאבתกขด่해한글日本かカŢẞfiⅣ²ʰͅ", "\u0301\u0308'’-.,;!?30\n\t \u00a0\u3000"
+    for text in ["ALİ,", "Ali.İ.", *("".join(draw.choices(letters + others, k=draw.randrange(1, 9))) + draw.choice(".,") for _ in range(5000))]:
+        found = np.frombuffer(cached.encode(text), "<u4").tolist()
+        assert found == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_plans_use_every_piece_once_and_fill_exact_gaps():
     counts = {7: 3, 5: 2, 3: 4, 2: 5, 1: 1}
     plan = packing.plan_sequences(counts, 10)

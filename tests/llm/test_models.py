@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -31,6 +32,18 @@ def test_languages_of_unseen_texts(spark, odd_documents, no_documents):
     assert names == [] and language_id.identify_languages(odd_documents, names, profiles).where("lang_pred != 'und'").count() == 0
 
 
+def test_short_texts_in_a_large_alphabet_take_little_memory():
+    draw = np.random.default_rng(1)
+    letters = [np.r_[32, draw.integers(0x4E00, 0x9FA0, 50), 32] for _ in range(6000)]
+    tracemalloc.start()
+    vectors = language_id.bundle(letters, np.arange(6000), 6000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 600e6
+    few = language_id.bundle(letters[70:80], np.arange(10), 10)
+    assert np.array_equal(vectors[70:80], few)
+
+
 def test_toxic_words_and_stems_are_learned(spark, odd_documents, no_documents):
     # made-up insults: one plain word, and a stem that never ends the same way twice
     texts = _texts(ENGLISH, 300, 4)
@@ -92,6 +105,17 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert found[found.query_id == 100].sort_values("rank").vec_id.tolist() == [101, 102, 103, 104, 105]
 
 
+def test_repeated_rows_hide_no_neighbour_and_few_ranges_are_exact(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 16))
+    rows = [(k, v.tolist(), "x") for k, v in enumerate(vectors)] + [(7, vectors[7].tolist(), "y")] * 20
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 7 == 0, k=8, ranges=1).toPandas()
+    for k in range(0, 400, 7):
+        order = np.argsort(-np.where(np.arange(400) == k, -2, unit @ unit[k]))[:8]
+        assert found[found.query_id == k].sort_values("rank").vec_id.tolist() == order.tolist()
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
     found = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
