@@ -2,12 +2,16 @@
 
 1. One scan reduces each document to its number of shingles, an identity of its shingle set and
    one key per band of minima.  Equal sets collapse to the document with the smallest id.
-2. Documents that share a band key are candidates.  Bands with the same members count once, and
-   a band with many members is cut into cells of bounded size that together hold every pair.
-3. A second scan reads the candidates only.  Inside a cell, pairs are compared by their minima,
-   then by their whole shingle sets, unless they are already connected; a cell reports each
-   connected document once, never all its pairs.
-4. Components of the confirmed links are found by alternating star steps.
+2. Documents that share a band key are candidates.  Bands with the same members count once.
+3. Each candidate is first compared with one document of its largest group, and then each component found
+   so far with another one in the same way.  That connects most near copies, however many there are, and
+   sends each text once or twice.
+4. Groups that are not connected then are cut into cells of bounded size, which together hold every pair
+   that is not in one component yet.
+5. Inside a cell, pairs are compared by their minima, then by their whole shingle sets, unless they are
+   already connected; a cell reports each connected document once, never all its pairs.  Pairs whose minima
+   are five standard deviations less alike than the wanted similarity are not compared in full.
+6. Components of the confirmed links are found by alternating star steps.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratafactor.llm.components import connected_components
@@ -90,8 +94,8 @@ def _sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_cells(sketches: DataFrame) -> DataFrame:
-    """Cells in which each candidate document is to be compared: ``doc_id``, ``cells``."""
+def _band_groups(sketches: DataFrame) -> DataFrame:
+    """Documents that share a band key, once for all bands with the same members: ``doc_id``, ``band``, ``members``."""
     first = Window.partitionBy("set_id").orderBy("doc_id")
     keys = (
         sketches.where("set_id is not null and doc_id is not null")
@@ -108,12 +112,63 @@ def _candidate_cells(sketches: DataFrame) -> DataFrame:
         .groupBy("members", "who")
         .agg(F.min("band").alias("band"))
     )
-    parts = F.ceil(F.col("members") / CELL_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    return materialize(keys.join(shared.drop("who"), "band"), "groups")
+
+
+def _of_roots(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """``groups`` with each component as its smallest document, less those that are in one component."""
+    roots = groups.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        F.coalesce("component", "doc_id").alias("doc_id"), "band"
+    ).distinct()
+    sizes = roots.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    return roots.join(sizes, "band")
+
+
+def _parts(rows: Column) -> Column:
+    return F.ceil(rows / CELL_ROWS).cast("int")
+
+
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+
+
+def _first_cells(groups: DataFrame) -> DataFrame:
+    """Cells that compare each document with the first one of its largest group: ``doc_id``, ``cells``.
+
+    A document lies in one cell, and the first of a group in all cells of the group.
+    """
+    picked = groups.groupBy("doc_id").agg(F.max_by("band", F.struct("members", "band")).alias("band"))
+    heads = picked.groupBy("band").agg(F.min("doc_id").alias("head"), _parts(F.count("*")).alias("parts"), F.count("*").alias("n"))
+    every = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: F.xxhash64("band", part))
+    own = F.array(F.xxhash64("band", _own_part(F.col("parts"))))
+    return picked.join(heads.where("n > 1"), "band").select(
+        "doc_id", F.when(F.col("doc_id") == F.col("head"), every).otherwise(own).alias("cells")
+    )
+
+
+def _other_cells(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Cells for all pairs of a group that are not connected yet: ``doc_id``, ``cells``.
+
+    In each group the largest component is left as it is, and its rest meets all members.
+    """
+    placed = groups.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "band", F.coalesce("component", "doc_id").alias("component")
+    )
+    unlike = (
+        placed.groupBy("band", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("members"), F.max("n").alias("most"))
+        .where("members > most")
+        .select("band", "main", _parts(F.col("members")).alias("parts"), _parts(F.col("members") - F.col("most")).alias("rest_parts"))
+    )
+    parts, rest_parts = F.col("parts"), F.col("rest_parts")
+    as_member = F.transform(F.sequence(F.lit(0), rest_parts - 1), lambda r: F.xxhash64("band", r, _own_part(parts)))
+    as_rest = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.xxhash64("band", _own_part(rest_parts), p))
+    cells = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_rest))
     return (
-        keys.join(shared, "band")
-        .select("doc_id", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-        .select("doc_id", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+        placed.join(unlike, "band")
+        .select("doc_id", F.explode(cells).alias("cell"))
         .groupBy("doc_id")
         .agg(F.collect_set("cell").alias("cells"))
     )
@@ -213,9 +268,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(_sketches(ids), "sketches")
-    candidates = ids.select("doc_id", F.col("text").cast("binary")).join(_candidate_cells(sketches), "doc_id")
-    links = _confirmed_links(_cell_rows(candidates), percent)
-    components = connected_components(links)
+    texts = ids.select("doc_id", F.col("text").cast("binary"))
+    groups = _band_groups(sketches)
+    compare = lambda cells: _confirmed_links(_cell_rows(texts.join(cells, "doc_id")), percent)
+    stars = lambda components: components.where("node != component").toDF("high", "low")
+    components = connected_components(compare(_first_cells(groups)))
+    roots = compare(_first_cells(_of_roots(groups, components)))
+    components = connected_components(stars(components).unionByName(roots))
+    others = compare(_other_cells(groups, components))
+    components = connected_components(stars(components).unionByName(others))
     sets = (
         sketches.where("set_id is not null")
         .groupBy("set_id")

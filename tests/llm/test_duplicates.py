@@ -66,6 +66,33 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, 85).collect()} == dict(enumerate(root))
 
 
+def test_texts_sent_grow_with_the_group_and_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", 16)
+    base, sent = [str(k) for k in range(300)], []
+    count_rows = near_dedup._cell_rows
+
+    def counted(candidates):
+        sent[-1] += candidates.selectExpr("sum(size(cells))").first()[0] or 0
+        return count_rows(candidates)
+
+    monkeypatch.setattr(near_dedup, "_cell_rows", counted)
+    for size in (100, 200, 400):
+        sent.append(0)
+        texts = [(k, " ".join([*base[: k % 300], f"x{k}", *base[k % 300 + 1 :]])) for k in range(size)]
+        found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        assert {r.component_id for r in found} == {0} and len(found) == size
+    assert sent[2] < 2.6 * sent[1] < 2.6 * 2.6 * sent[0] and sent[2] < 4 * 400
+
+
+@pytest.mark.parametrize("cell_rows", [4, 256])
+def test_unlike_texts_of_one_group_are_all_compared(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", cell_rows)
+    # every text shares most words with its neighbours in the row and few with those farther away
+    texts = [[str(w) for w in range(6 * k, 6 * k + 120)] for k in range(40)] + [["z", *map(str, range(118))]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_bands_find_links_at_the_lowest_similarity():
     equal = np.random.default_rng(3).random((50_000, near_dedup.MINIMA)) < 0.8
     found = np.zeros(len(equal), bool)
