@@ -22,9 +22,12 @@ def _valid(spark, folder, columns=ratings_src.RATING_COLUMNS) -> DataFrame:
     return ratings_src.valid_ratings(read_table(spark, folder, "ratings"), columns)
 
 
+def _deliveries(spark, folder, columns=ratings_src.RATING_COLUMNS) -> DataFrame:
+    return ratings_src.valid_deliveries(read_table(spark, folder, "ratings"), columns)
+
+
 def _dictionary(spark, folder) -> dic.IdDictionary:
-    valid = _valid(spark, folder)
-    return dic.id_dictionary(valid, f"{new_work_folder(spark, 'dictionary')}/ids")
+    return dic.id_dictionary(_deliveries(spark, folder), f"{new_work_folder(spark, 'dictionary')}/ids")
 
 
 # ---- ratings: validity, dictionaries, matrices -------------------------------------------
@@ -37,9 +40,7 @@ def rating_id_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings with dense indices, item first: seq, item_idx, user_idx, rating."""
-    valid = _valid(spark, folder)
-    d = dic.id_dictionary(valid, f"{new_work_folder(spark, 'dictionary')}/ids")
-    return dic.encode_ratings(valid, d)
+    return dic.encode_ratings(_valid(spark, folder), _dictionary(spark, folder))
 
 
 def rating_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,9 +55,7 @@ def rating_matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse user x item matrix of the string-keyed ratings, repeated ratings summed."""
-    valid = _valid(spark, folder)
-    d = dic.id_dictionary(valid, f"{new_work_folder(spark, 'dictionary')}/ids")
-    return profiling.keyed_rating_matrix(valid, d)
+    return profiling.keyed_rating_matrix(_valid(spark, folder), _dictionary(spark, folder))
 
 
 def rating_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +101,7 @@ def item_popularity_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approximate_item_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct raters per item (HyperLogLog++, 1% standard error)."""
-    return profiling.approximate_item_reach(_valid(spark, folder, ["seq", "user_id", "item_id"]))
+    return profiling.approximate_item_reach(_deliveries(spark, folder, ["user_id", "item_id"]))
 
 
 # ---- raw text lines -------------------------------------------------------------------------
@@ -210,8 +209,7 @@ def factor_table_check(spark: SparkSession, folder: str) -> DataFrame:
 def top_items_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-scored unrated items for each rated user with a vector."""
     u, i = _model(spark, folder)
-    valid = _valid(spark, folder, ["seq", "user_id", "item_id"])
-    rated = valid.select("user_id", "item_id").distinct()
+    rated = _deliveries(spark, folder, ["user_id", "item_id"]).distinct()
     users = scoring.usable_vectors(u, "user_id", "features").join(
         rated.select("user_id").distinct(), "user_id", "left_semi"
     )

@@ -31,6 +31,15 @@ def is_valid_rating(rating="rating"):
     return r.isNotNull() & ~F.isnan(r)
 
 
+def valid_deliveries(ratings: DataFrame, columns=RATING_COLUMNS) -> DataFrame:
+    """Every delivered copy of the ratings usable for training.
+
+    For results that copies cannot change (distinct IDs or pairs, a smallest ``seq``): they
+    need no shuffle to remove them.
+    """
+    return ratings.where(is_valid_rating()).select(*columns)
+
+
 def valid_ratings(ratings: DataFrame, columns=RATING_COLUMNS) -> DataFrame:
     """Ratings usable for training: once per ``seq``, rating neither null nor NaN.
 
