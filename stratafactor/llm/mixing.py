@@ -43,9 +43,9 @@ def surface_topic(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Spaces plus one, which is close to the number of words and needs no pattern matching."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(text == "", 0).otherwise(spaces + 1).cast("long")
+    """Spaces and line breaks plus one: close to the number of words, without pattern matching."""
+    joined = F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+    return F.when(text == "", 0).otherwise(F.octet_length(text) - F.octet_length(joined) + 1).cast("long")
 
 
 def _listed(column: Column, shares: Mapping[str, float]) -> Column:
@@ -159,7 +159,7 @@ def mix_to_targets(
     ``languages`` and ``topics`` give target shares of tokens; values they don't list count as
     "other", and the shares of those that do not occur go to the rest in proportion.  A source's
     target is its tokens to the power ``source_power``, which lowers the weight of large sources.
-    Tokens are words, counted by the spaces between them.  ``topic`` is a column over ``docs``, by default
+    Tokens are words, counted by the spaces and line breaks between them.  ``topic`` is a column over ``docs``, by default
     :func:`surface_topic`.  Targets that contradict each other (a source with one language only,
     say) end as close as ``sweeps`` rounds bring them.
 

@@ -30,7 +30,7 @@ from stratafactor.llm.words import mixed, split_words
 from stratafactor.session import materialize, read_table
 
 BLOCK_TOKENS = 400_000
-PAIR_BITS = 44
+OWNER_BYTES = 1 << 28
 BUCKETS = 24
 UNSEEN, TRAINING, HELD_BACK = 0, 1, 2
 _END = b"\n"
@@ -44,7 +44,7 @@ class _Block:
     tokens without looking anything up: ``text`` tells whose token it is.
     """
 
-    def __init__(self, texts: list[list[bytes]], owners: int):
+    def __init__(self, texts: list[list[bytes]], owners: int, pair_bits: int):
         number = defaultdict(count().__next__)
         flat = [word for text in texts for word in (*text, _END)]
         word = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
@@ -60,8 +60,8 @@ class _Block:
         first = np.flatnonzero(np.diff(tokens, prepend=-1))
         self.tokens = np.diff(first, append=len(tokens))
         self.before, self.word = np.divmod(tokens[first], len(keys))
-        pair_keys = mixed(keys[self.before] * np.uint64(0x9E3779B97F4A7C15) + keys[self.word]) >> np.uint64(64 - PAIR_BITS)
-        self.sent = {"word": pack_for_owners(keys, owners, 64), "pair": pack_for_owners(pair_keys, owners, PAIR_BITS)}
+        pair_keys = mixed(keys[self.before] * np.uint64(0x9E3779B97F4A7C15) + keys[self.word]) >> np.uint64(64 - pair_bits)
+        self.sent = {"word": pack_for_owners(keys, owners, 64), "pair": pack_for_owners(pair_keys, owners, pair_bits)}
 
     def lists(self, counted: np.ndarray) -> list[dict]:
         """What each owner gets: coded keys, and how often they occur in the texts marked in ``counted``."""
@@ -98,7 +98,16 @@ _LISTS_ARROW = pa.list_(
 )
 
 
-def _blocks(docs: DataFrame, owners: int) -> DataFrame:
+def pair_key_bits(text_bytes: int) -> int:
+    """Width of the keys of word pairs for a corpus of this size.
+
+    It leaves 2^16 keys or more for each word, counted at six bytes, so at any size about one pair in
+    65,000 at most shares its count with another.
+    """
+    return min(max(44, (text_bytes // 6).bit_length() + 16), 64)
+
+
+def _blocks(docs: DataFrame, owners: int, pair_bits: int) -> DataFrame:
     """Documents gathered in blocks, held-back ones apart, with the lists each block sends."""
 
     def run(batches):
@@ -109,7 +118,7 @@ def _blocks(docs: DataFrame, owners: int) -> DataFrame:
             nonlocal number
             ids, roles, texts, _ = waiting[held_back]
             waiting[held_back] = ([], [], [], 0)
-            lists = _Block(texts, owners).lists(np.array(roles) != UNSEEN)
+            lists = _Block(texts, owners, pair_bits).lists(np.array(roles) != UNSEEN)
             number += 1
             packed = zstandard.compress(b"\n".join(b" ".join(t) for t in texts), 3)
             return pa.RecordBatch.from_arrays(
@@ -189,13 +198,13 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, kind: str) -> DataFrame
     )
 
 
-def _reopened(batches, owners: int):
+def _reopened(batches, owners: int, pair_bits: int):
     """Blocks as they were sent, with the counts of their words and pairs."""
     for batch in batches:
         for k in range(batch.num_rows):
             ids, packed, answers = (batch.column(c)[k].as_py() for c in ("doc_ids", "texts", "answers"))
             texts = [t.split() for t in zstandard.decompress(packed).split(b"\n")]
-            block = _Block(texts, owners)
+            block = _Block(texts, owners, pair_bits)
             counts = [block.answered(n, {a["owner"]: a[n] for a in answers}) for n in ("word", "pair")]
             yield ids, block, *counts
 
@@ -204,7 +213,8 @@ def learn_weights(histogram: pd.DataFrame, rounds: int = 40) -> np.ndarray:
     """Mixture weights by bucket from held-back tokens: ``bucket``, three shares ``s0..s2``, ``tokens``.
 
     A bucket's weights start from, and lean with the strength of ten tokens on, the weights that
-    fit all buckets together, so buckets without text have weights too.
+    fit all buckets together, so buckets without text have weights too.  Nothing is known of pairs after
+    a word that never occurs (bucket 0), so their weight goes to the other two shares.
     """
     shares, tokens = histogram[["s0", "s1", "s2"]].to_numpy(float), histogram["tokens"].to_numpy(float)
 
@@ -217,7 +227,10 @@ def learn_weights(histogram: pd.DataFrame, rounds: int = 40) -> np.ndarray:
         return weights
 
     overall = fitted(np.ones(len(tokens), bool), _PRIOR)
-    return np.array([fitted(histogram["bucket"].to_numpy() == b, overall) for b in range(BUCKETS)])
+    weights = np.array([fitted(histogram["bucket"].to_numpy() == b, overall) for b in range(BUCKETS)])
+    weights[0, 2] = 0
+    weights[0] /= weights[0].sum()
+    return weights
 
 
 def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None) -> DataFrame:
@@ -231,20 +244,23 @@ def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None)
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (add-one smoothed word shares) and ``score``.
     Without training rows every token is unknown.  ``owners`` is the number of hash ranges of the
-    counts, by default the shuffle partitions of the session.
+    counts, by default the shuffle partitions of the session, or more for a corpus with over 256 MB of
+    text for each, since one task counts a whole range in memory.
     """
-    owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    owners = owners or max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // OWNER_BYTES)
+    pair_bits = pair_key_bits(size)
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(10)) == 0
     role = F.when(~F.coalesce(is_training, F.lit(False)), UNSEEN).when(held_back, HELD_BACK).otherwise(TRAINING)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), role.alias("role"), F.col("text").cast("binary").alias("text"))
-    blocks = materialize(_blocks(rows, owners), "blocks")
+    blocks = materialize(_blocks(rows, owners, pair_bits), "blocks")
     lists = blocks.select("block", "held_back", F.inline("sent"))
     answers = materialize(lists.groupBy("owner").applyInPandas(_answers, _ANSWERS), "counts")
     sums = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "rest_tokens", "rest_types"))).first()
     tokens, types, rest_tokens, rest_types = sums
 
     def tally(batches):
-        for _, block, words, pairs in _reopened(batches, owners):
+        for _, block, words, pairs in _reopened(batches, owners, pair_bits):
             bucket, shares = _shares(block, words, pairs, rest_tokens, rest_types)
             steps = np.where(shares > 0, np.round(8 * np.log2(np.maximum(shares, 1e-300))), -9999).astype(np.int64)
             frame = pd.DataFrame({"bucket": bucket, "word": steps[:, 1], "pair": steps[:, 2], "tokens": block.tokens})
@@ -263,7 +279,7 @@ def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None)
     weights = learn_weights(histogram.assign(s0=1 / (rest_types + 1), **share))
 
     def score(batches):
-        for ids, block, words, pairs in _reopened(batches, owners):
+        for ids, block, words, pairs in _reopened(batches, owners, pair_bits):
             bucket, shares = _shares(block, words, pairs, tokens, types)
             known = words[block.word]
             by_text = [

@@ -26,6 +26,32 @@ def test_expected_shares_meet_the_targets(spark):
     assert mixed.probability.max() == pytest.approx(1.0)
 
 
+def test_probabilities_equal_plain_raking(spark):
+    # made-up documents: every source, language and topic together, unevenly many of each
+    draw, topics = np.random.default_rng(2), {"prose": 0.7, "legal": 0.3}
+    languages, words = {"en": 0.5, "de": 0.3, "fr": 0.2}, {"prose": "a b\nc d", "legal": "no licence\nfor this"}
+    cells = np.array(list(itertools.product(range(4), range(3), range(2))))
+    copies = draw.integers(20, 40, len(cells))
+    rows = [
+        (words[list(topics)[t]], list(languages)[lang], f"s{s}") for (s, lang, t), n in zip(cells, copies, strict=True) for _ in range(n)
+    ]
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = mixing.mix_to_targets(docs, languages, topics, keep=0.2, tolerance=1e-12, sweeps=200).toPandas()
+    assert set(found.tokens) == {4}
+    tokens = np.zeros((4, 3, 2))
+    tokens[tuple(cells.T)] = 4 * copies
+    natural = tokens.sum(axis=(1, 2)) ** 0.85
+    targets = natural / natural.sum(), np.array([*languages.values()]), np.array([*topics.values()])
+    raked = tokens / tokens.sum()
+    for axis in [0, 1, 2] * 200:
+        others = tuple({0, 1, 2} - {axis})
+        raked *= np.expand_dims(targets[axis] / raked.sum(axis=others), others)
+    factors = raked / tokens
+    for (s, language, topic), own in found.groupby(["source", "language", "topic"]):
+        want = factors[int(s[1]), list(languages).index(language), list(topics).index(topic)] / factors.max()
+        assert own.probability.tolist() == pytest.approx([want] * len(own), rel=1e-6)
+
+
 def test_one_document_of_a_rare_language_does_not_empty_the_sample(spark):
     # made-up documents: two common languages, and a single text in a third
     rows = [(k, "a b c d e", "en" if k % 2 else "de", f"s{k % 3}") for k in range(3000)] + [(3000, "a b c d e", "pt", "s0")]

@@ -1,6 +1,9 @@
 """Exact and near duplicates against brute force, and the exchange code they share."""
 
+import hashlib
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -33,6 +36,20 @@ def test_exact_duplicates_keep_the_largest_id(odd_documents):
     }
 
 
+def test_exact_duplicates_equal_groups_by_bytes(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("aAéÉ \n", k=draw.randrange(5))) for _ in range(800)]
+    normal = [re.sub("[A-Z]", lambda m: m[0].lower(), t) for t in texts]
+    groups = defaultdict(list)
+    for k, text in enumerate(normal):
+        groups[text].append(k)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    for r in exact_duplicates(docs, owners=5).collect():
+        group = groups[normal[r.doc_id]]
+        assert (r.keep_id, r.group_size, r.kept) == (group[-1], len(group), r.doc_id == group[-1])
+        assert r.text_sha256 == hashlib.sha256(normal[r.doc_id].encode()).hexdigest()
+
+
 def test_near_duplicates_of_odd_rows(odd_documents):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(odd_documents).collect()}
     assert found[1] == (36, 1, True) and found[2] == (36, 1, False) and found[3] == (37, 1, False)

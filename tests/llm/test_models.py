@@ -77,12 +77,41 @@ def test_scores_count_every_training_token(spark, odd_documents, no_documents):
     assert ngram_scores.score_texts(no_documents, F.lit(True)).count() == 0
 
 
+def test_scores_equal_those_of_a_plain_count(spark, monkeypatch):
+    weights = np.array([[0.25, 0.75, 0.0], *([0.1, 0.3 + b / 100, 0.6 - b / 100] for b in range(1, ngram_scores.BUCKETS))])
+    monkeypatch.setattr(ngram_scores, "learn_weights", lambda histogram: weights)
+    texts = [t.split()[: k % 30] for k, t in enumerate(_texts(ENGLISH, 90, 8) + _texts(GERMAN, 30, 9))]
+    words, pairs = Counter(), Counter()
+    for text in (t for k, t in enumerate(texts) if k % 4 and k < 110):
+        words.update([*text, None])
+        pairs.update(zip([None, *text], [*text, None], strict=True))
+    total = sum(words.values())
+
+    def probability(before, word):
+        bucket = words[before].bit_length()
+        shares = 1 / (len(words) + 1), words[word] / total, pairs[before, word] / max(words[before], 1)
+        return float(weights[bucket] @ shares)
+
+    for before in (None, "the", "never seen"):
+        assert math.isclose(sum(probability(before, w) for w in [*words, "new"]), 1)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    for r in ngram_scores.score_texts(docs, F.expr("doc_id % 4 != 0 and doc_id < 110"), owners=3).collect():
+        text = texts[r.doc_id]
+        want = sum(math.log10(probability(a, b)) for a, b in zip([None, *text], [*text, None], strict=True))
+        assert math.isclose(r.score, want, rel_tol=1e-9)
+
+
+def test_keys_of_word_pairs_grow_with_the_corpus():
+    assert [ngram_scores.pair_key_bits(size) for size in (0, 10**9, 10**14, 10**18)] == [44, 44, 60, 64]
+
+
 def test_mixture_weights_follow_the_held_back_text():
     import pandas as pd
 
     rows = pd.DataFrame({"bucket": [1, 1, 2], "s0": 0.01, "s1": [0.1, 0.1, 0.1], "s2": [0.9, 0.9, 0.0], "tokens": [500, 500, 1000]})
     weights = ngram_scores.learn_weights(rows)
     assert np.allclose(weights.sum(axis=1), 1) and weights[1, 2] > 0.9 and weights[2, 1] > 0.9
+    assert weights[0, 2] == 0
 
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):

@@ -1,7 +1,9 @@
 """Stages of the corpus pipeline on rows that their doc_id does not tell apart."""
 
+import os
+
 import corpus_pipeline
-from stratafactor.session import materialize
+from stratafactor.session import materialize, read_table
 
 
 def test_copies_go_whatever_their_doc_id(spark):
@@ -16,3 +18,13 @@ def test_copies_go_whatever_their_doc_id(spark):
     near = [t for t in texts if t.startswith("word0")]
     assert len(near) == 1
     assert [t for t in texts if t not in near] == ["a text that nothing else is like", "one text", "own", "shared", "twice"]
+
+
+def test_all_stages_on_odd_and_empty_tables(spark, tmp_path):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for name in ("documents", "labels"):
+        read_table(spark, odd, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    packed = corpus_pipeline.run(spark, odd).toPandas()
+    assert 0 < packed.doc_id.nunique() <= read_table(spark, odd, "documents").count()
+    assert packed.groupby("sequence_id").length.sum().max() <= 2048
