@@ -233,7 +233,7 @@ def learn_weights(histogram: pd.DataFrame, rounds: int = 40) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None, size: int = 0) -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``is_training`` holds.
 
     Reads ``doc_id`` and ``text``; ``is_training`` is a condition on columns of ``docs``.  Tokens
@@ -244,10 +244,10 @@ def score_texts(docs: DataFrame, is_training: Column, owners: int | None = None)
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (add-one smoothed word shares) and ``score``.
     Without training rows every token is unknown.  ``owners`` is the number of hash ranges of the
-    counts, by default the shuffle partitions of the session, or more for a corpus with over 256 MB of
-    text for each, since one task counts a whole range in memory.
+    counts, by default the shuffle partitions of the session, or more for a corpus with over 256 MB for
+    each, since one task counts a whole range in memory.  ``size`` is about the size of the corpus in
+    bytes; large ones also get wider keys for word pairs.
     """
-    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     owners = owners or max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // OWNER_BYTES)
     pair_bits = pair_key_bits(size)
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(10)) == 0
@@ -306,7 +306,9 @@ def in_held_out_fold(doc_id: Column) -> Column:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every row of ``documents``, learned outside the held-out fold."""
-    held_out = in_held_out_fold(F.col("doc_id"))
-    return score_texts(read_table(spark, folder, "documents"), ~held_out).select(
+    docs, held_out = read_table(spark, folder, "documents"), in_held_out_fold(F.col("doc_id"))
+    files = docs.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size = files.agg(F.sum("file_size")).first()[0] or 0
+    return score_texts(docs, ~held_out, size=size).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
