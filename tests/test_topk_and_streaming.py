@@ -1,8 +1,10 @@
 """All-pairs scorers against brute force, and streaming jobs against batch results."""
 
 import numpy as np
+import pytest
 
 from stratafactor.operators import topk
+from stratafactor.plans import reports
 from stratafactor.streaming import ingest
 
 VEC = "features array<double>"
@@ -43,6 +45,20 @@ def test_similar_items_and_full_grid(spark):
     assert len(grid) == 4 * 15
 
 
+def test_predictions_are_written_once_as_compressed_text(spark, scratch, monkeypatch):
+    users = [("u 1", [1.0, 2.0]), ("u,2", [0.5, 0.0]), ("u3", None)]
+    items = [("i1", [1.0, 1.0]), (" i2", [3.0, -1.0])]
+    spark.createDataFrame(users, f"user_id string, {VEC}").write.parquet(f"{scratch}/user_factors.parquet")
+    spark.createDataFrame(items, f"item_id string, {VEC}").write.parquet(f"{scratch}/item_factors.parquet")
+    monkeypatch.setattr(reports, "new_work_folder", lambda spark, label: f"{scratch}/{label}")
+    monkeypatch.setattr(topk, "materialize", lambda *args: pytest.fail("the grid is stored a second time"))
+    found = reports.export_predictions_text(spark, scratch)
+    assert {tuple(r) for r in found.collect()} == {
+        ("u 1", "i1", 3.0), ("u 1", " i2", 1.0), ("u,2", "i1", 0.5), ("u,2", " i2", 1.5)
+    }
+    assert all(name.endswith(".csv.gz") for name in found.inputFiles())
+
+
 FEED_SCHEMA = ingest.RATING_FEED_SCHEMA
 
 
