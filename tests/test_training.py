@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratafactor.operators import dictionary as dic
 from stratafactor.operators import sgd
 from stratafactor.plans import training as tr
+from stratafactor.plans import training_jobs
 
 ENC_SCHEMA = "seq bigint, item_idx bigint, user_idx bigint, rating double"
 FAC_SCHEMA = "side string, idx bigint, features array<double>"
@@ -186,3 +187,17 @@ def test_a_large_block_comes_back_whole_in_frames_of_bounded_size():
     step = 2 * 101**-0.6
     assert users["features"].iloc[-1] == pytest.approx([1 + step, step])
     assert all(tuple(v) == (1.0, 0.0) for v in users["features"].iloc[:-1])
+
+
+def test_settings_are_compared_by_their_first_and_last_error_alone(spark, scratch, monkeypatch):
+    rows = [(n, f"u{n % 7}", f"i{n % 5}", float(n % 4 + 1)) for n in range(60)]
+    table = spark.createDataFrame(rows, "seq bigint, user_id string, item_id string, rating double")
+    table.write.parquet(f"{scratch}/ratings.parquet")
+    monkeypatch.setattr(tr, "EXAMPLE_SETTINGS", tr.Settings(iterations=3, blocks=2, rank=3, reg=0.1))
+    measured, measure = [], tr.cells_squared_error
+    monkeypatch.setattr(tr, "cells_squared_error", lambda cells, vectors: measured.append(vectors) or measure(cells, vectors))
+    found = {r.setting: r for r in training_jobs.settings_comparison(spark, scratch).collect()}
+    assert len(measured) == 4
+    curve = training_jobs.training_loss_curve(spark, scratch).orderBy("iteration").collect()
+    assert found["default"].initial_error == pytest.approx(curve[0].squared_error)
+    assert found["default"].final_error == pytest.approx(curve[-1].squared_error)
