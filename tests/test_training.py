@@ -201,3 +201,12 @@ def test_settings_are_compared_by_their_first_and_last_error_alone(spark, scratc
     curve = training_jobs.training_loss_curve(spark, scratch).orderBy("iteration").collect()
     assert found["default"].initial_error == pytest.approx(curve[0].squared_error)
     assert found["default"].final_error == pytest.approx(curve[-1].squared_error)
+
+
+def test_ratings_reach_a_gradient_pass_without_null_vectors(spark, monkeypatch):
+    seen = []
+    ratings = spark.createDataFrame([(0, 0, 0, 5.0, 0)], f"{ENC_SCHEMA}, block int")
+    monkeypatch.setattr(type(ratings), "mapInArrow", lambda stream, *_: seen.append(stream) or stream)
+    start = spark.createDataFrame([("user", 0, 1, [0.1]), ("item", 0, 1, [0.3])], "side string, idx bigint, n bigint, features array<double>")
+    sgd.update_factors(ratings, start, F.lit(0), F.lit(0), F.lit(0), 1, n_before=0, decay=0.6, reg=0.1, rank=1)
+    assert [r.features for r in seen[0].collect()] == [[0.1], [0.3], []]
