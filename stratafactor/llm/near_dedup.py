@@ -31,6 +31,7 @@ MINIMA = 128
 BANDS, BAND_ROWS = 96, 8
 BAND_KEY_BITS = 48  # equal keys of unlike bands cost a comparison, never a wrong link
 CELL_ROWS = 256
+TEXT_GROUPS = 1 << 22  # bounds the list by which texts without candidates are left out where they are read
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = _rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -174,6 +175,18 @@ def _other_cells(groups: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """``cells`` with the text of each document.
+
+    Most texts have no candidate.  Those whose hash no candidate shares are dropped before the join, so that they are
+    not shuffled.
+    """
+    cells = materialize(cells, "cells")
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_GROUPS))
+    wanted = F.broadcast(cells.select(group.alias("text_group")).distinct())
+    return texts.withColumn("text_group", group).join(wanted, "text_group", "left_semi").drop("text_group").join(cells, "doc_id")
+
+
 def _cell_rows(candidates: DataFrame) -> DataFrame:
     """The minima and whole shingle set of each candidate, once for each of its cells."""
     def run(batches):
@@ -270,7 +283,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sketches = materialize(_sketches(ids), "sketches")
     texts = ids.select("doc_id", F.col("text").cast("binary"))
     groups = _band_groups(sketches)
-    compare = lambda cells: _confirmed_links(_cell_rows(texts.join(cells, "doc_id")), percent)
+    compare = lambda cells: _confirmed_links(_cell_rows(_with_texts(cells, texts)), percent)
     stars = lambda components: components.where("node != component").toDF("high", "low")
     components = connected_components(compare(_first_cells(groups)))
     roots = compare(_first_cells(_of_roots(groups, components)))

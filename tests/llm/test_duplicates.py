@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratafactor.llm import near_dedup
 from stratafactor.llm.components import connected_components
@@ -122,3 +123,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k + 1, k) for k in range(60)] + [(101, 100)], "high long, low long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
+
+
+@pytest.mark.parametrize("groups", [1, 1 << 22])
+def test_texts_without_candidates_are_dropped_before_the_join(spark, monkeypatch, groups):
+    monkeypatch.setattr(near_dedup, "TEXT_GROUPS", groups)
+    texts = spark.range(50).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    cells = spark.createDataFrame([(3, [7]), (40, [7, 8])], "doc_id long, cells array<long>")
+    found = near_dedup._with_texts(cells, texts)
+    assert sorted((r.doc_id, r.text, r.cells) for r in found.collect()) == [(3, "3", [7]), (40, "40", [7, 8])]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
