@@ -86,3 +86,12 @@ def test_value_profile_kinds(spark):
     assert got[(3.5, "fraction")] == (True, 1)
     assert got[(None, "null")] == (False, 1) and got[(None, "nan")] == (False, 1)
     assert got[(6.0, "whole")] == (False, 1) and got[(0.0, "whole")] == (False, 1)
+
+
+def test_repeated_pairs_are_found_in_more_parts_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "PAIR_PART_ROWS", 10)
+    rows = [(n, f"u{n % 100}", "i", float(n // 100 % 2)) for n in range(300)]
+    deliveries = spark.createDataFrame(rows + rows[:50], "seq bigint, user_id string, item_id string, rating double")
+    pairs = profiling.repeated_pair_ratings(deliveries).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(tuple(p)[:-1] for p in pairs) == sorted((f"u{n}", "i", 3, 1.0, n, n + 200, 2) for n in range(100))
+    assert len({p.part for p in pairs}) > 8
