@@ -18,6 +18,8 @@ from stratafactor.session import materialize, write_and_read
 
 SIDES = ("user", "item")
 SIDE_COLUMN = {"user": "user_id", "item": "item_id"}
+# A side with at most so many IDs goes to every executor, and the ratings stay where they are.
+BROADCAST_IDS = 100_000
 
 
 def dense_index(
@@ -123,12 +125,15 @@ def encode_ratings(valid: DataFrame, dictionary: IdDictionary) -> DataFrame:
 
     A repeated ID keeps its first index; every rating row is kept, repeats of a pair too.
     """
-    users = dictionary.side("user").withColumnRenamed("id", "user_id").withColumnRenamed(
-        "idx", "user_idx"
-    )
-    items = dictionary.side("item").withColumnRenamed("id", "item_id").withColumnRenamed(
-        "idx", "item_idx"
+    users, items = (
+        dictionary.side(side).select(F.col("id").alias(f"{side}_id"), F.col("idx").alias(f"{side}_idx"))
+        for side in SIDES
     )
+    # both sides lie in one table, so Spark cannot tell by its size that one of them is small
+    if dictionary.n_items <= BROADCAST_IDS:
+        items = F.broadcast(items)
+    if dictionary.n_users <= BROADCAST_IDS:
+        users = F.broadcast(users)
     return valid.join(items, "item_id").join(users, "user_id").select("seq", "item_idx", "user_idx", "rating")
 
 

@@ -24,7 +24,8 @@ from stratafactor.functions.hashing import block_of, init_value
 from stratafactor.functions.vectors import dot
 from stratafactor.operators.dictionary import IdDictionary
 from stratafactor.operators.sgd import update_factors
-from stratafactor.session import list_folders, path_exists, stored, write_and_read
+from stratafactor.operators.tiles import TiledPairs, block_partition_keys, squared_error, tiled_pairs
+from stratafactor.session import list_folders, new_work_folder, path_exists, stored, write_and_read
 
 
 class TrainingDiverged(ArithmeticError):
@@ -154,30 +155,10 @@ def index_counts(encoded: DataFrame) -> DataFrame:
     )
 
 
-def block_partition_keys(spark: SparkSession, blocks: int) -> list[int]:
-    """For each block b, a key whose hash partition among ``blocks`` partitions is b.
-
-    Shuffling on these keys gives every block its own task, so no two blocks queue behind each
-    other in one task.  Found with one small query using Spark's own partitioning hash.
-    """
-    probe = (
-        spark.range(0, 64 * blocks + 64)
-        .select("id", F.pmod(F.hash(F.col("id")), F.lit(blocks)).alias("p"))
-        .groupBy("p")
-        .agg(F.min("id").alias("key"))
-        .collect()
-    )
-    keys = {r["p"]: r["key"] for r in probe}
-    return [int(keys.get(b, b)) for b in range(blocks)]
-
-
-def rating_cells_by_index(encoded: DataFrame) -> DataFrame:
-    """Observed cells by index: ``(user_idx, item_idx, value)``, summed, zero sums left out."""
-    return (
-        encoded.groupBy("user_idx", "item_idx")
-        .agg(F.sum("rating").alias("value"))
-        .where(F.col("value") != 0)
-    )
+def observed_cells(encoded: DataFrame, dictionary: IdDictionary, path: str) -> TiledPairs:
+    """Observed cells of the stored ratings ``encoded``: ratings summed by pair, zero sums left out; kept in ``path``."""
+    summed = [F.sum("rating").alias("value"), F.lit(1).alias("weight")]
+    return tiled_pairs(encoded, dictionary.n_users, dictionary.n_items, summed, path, where="value != 0")
 
 
 def with_predictions(cells: DataFrame, factors: DataFrame) -> DataFrame:
@@ -188,10 +169,9 @@ def with_predictions(cells: DataFrame, factors: DataFrame) -> DataFrame:
     return joined.withColumn("prediction", dot("_p", "_q")).drop("_p", "_q")
 
 
-def cells_squared_error(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """DataFrame with one row: the squared error of ``factors`` on index cells."""
-    off = F.col("value") - F.col("prediction")
-    return with_predictions(cells, factors).agg(F.sum(F.pow(off, 2)).alias("squared_error"))
+def cells_squared_error(cells: TiledPairs, factors: DataFrame) -> float:
+    """Squared error of ``factors`` on observed cells."""
+    return squared_error(cells, factors)
 
 
 @dataclass
@@ -367,31 +347,34 @@ def loss_curve(
     settings: Settings,
     folder: str,
     schedule: Schedule | None = None,
+    cells: TiledPairs | None = None,
 ) -> DataFrame:
     """Train and report ``(iteration, ratings_used, squared_error)`` for iterations 0..T.
 
     Iteration 0 is the untrained model.  The error is over observed cells (distinct pairs,
-    ratings summed, zero sums left out), without mean, root or penalty.
+    ratings summed, zero sums left out), without mean, root or penalty.  Where ``cells`` holds
+    those of ``encoded`` already, ``encoded`` must be a table that stays, and neither is stored again.
     """
     spark = encoded.sparkSession
-    cells = write_and_read(rating_cells_by_index(encoded), f"{folder}/cells")
+    if copy := cells is None:
+        encoded = stored(encoded.select("seq", "item_idx", "user_idx", "rating"), f"{folder}/encoded")
+        cells = observed_cells(encoded, dictionary, f"{folder}/cells")
     errors = {}
 
     def record(t, factors):
-        errors[t] = cells_squared_error(cells, factors).first()[0]
+        errors[t] = cells_squared_error(cells, factors)
 
-    run = factorize(encoded, dictionary, settings, folder, schedule=schedule, on_iteration=record)
+    run = factorize(encoded, dictionary, settings, folder, schedule=schedule, on_iteration=record, copy=copy)
     record(0, spark.read.parquet(f"{folder}/init"))
     for t in range(1, run.completed + 1):
         if t not in errors:
             record(t, spark.read.parquet(f"{folder}/{_iter_name(t - 1)}"))
     used = {c[0] + 1: c[1] for c in run.counts}
-    rows = [(t, int(used.get(t, 0)), float(errors[t] or 0.0)) for t in range(run.completed + 1)]
+    rows = [(t, int(used.get(t, 0)), errors[t]) for t in range(run.completed + 1)]
     return spark.createDataFrame(rows, "iteration int, ratings_used bigint, squared_error double")
 
 
-def final_error(encoded, dictionary, factors) -> float:
+def final_error(encoded: DataFrame, dictionary: IdDictionary, factors: DataFrame) -> float:
     """Squared error of ``factors`` on the observed cells of ``encoded``."""
-    cells = rating_cells_by_index(encoded)
-    val = cells_squared_error(cells, factors).first()[0]
-    return float(val or 0.0)
+    cells = observed_cells(encoded, dictionary, new_work_folder(encoded.sparkSession, "cells"))
+    return cells_squared_error(cells, factors)

@@ -272,14 +272,14 @@ def settings_comparison(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "settings")
     d, enc = _encoded(spark, folder, work)
     enc = write_and_read(enc, f"{work}/encoded")
-    cells = write_and_read(tr.rating_cells_by_index(enc), f"{work}/cells")
+    cells = tr.observed_cells(enc, d, f"{work}/cells")
     rows = []
     for name, s in (("default", tr.DEFAULT_SETTINGS), ("example", tr.EXAMPLE_SETTINGS)):
         run, diverged = tr.until_finite(
             lambda own, path: tr.factorize(enc, d, own, path, copy=False), s, f"{work}/{name}", spark
         )
         before, after = (
-            float(tr.cells_squared_error(cells, vectors).first()[0] or 0.0)
+            tr.cells_squared_error(cells, vectors)
             for vectors in (spark.read.parquet(f"{run.folder}/init"), run.factors)
         )
         rows.append((name, s.iterations, s.blocks, s.rank, s.reg, before, after, diverged))
@@ -332,8 +332,10 @@ def training_curve_of(
     """
     valid = usable_ratings(ratings, dedupe)
     d, enc = prepare(valid, work)
+    enc = write_and_read(enc, f"{work}/encoded")
+    cells = tr.observed_cells(enc, d, f"{work}/cells")
     curve, _ = tr.until_finite(
-        lambda own, path: tr.loss_curve(enc, d, own, path), tr.DEFAULT_SETTINGS, f"{work}/run", spark
+        lambda own, path: tr.loss_curve(enc, d, own, path, cells=cells), tr.DEFAULT_SETTINGS, f"{work}/run", spark
     )
     return curve
 
