@@ -14,38 +14,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafactor.functions.vectors import dot, squared_norm
+from stratafactor.functions.vectors import squared_norm
 from stratafactor.operators.dictionary import IdDictionary
+from stratafactor.operators.tiles import TiledPairs, squared_error, tiled_pairs
 from stratafactor.plans import training as tr
-from stratafactor.session import path_exists, stored, write_and_read
+from stratafactor.session import path_exists, write_and_read
 
 SHRINK, GROW = 0.5, 1.05
 
 LOG_SCHEMA = "iteration int, step double, accepted boolean, objective double, next_step double, vectors string"
 
 
-def rating_pairs(encoded: DataFrame) -> DataFrame:
-    """Ratings of each user and item: ``(user_idx, item_idx, n, mean, variance)``."""
-    return encoded.groupBy("user_idx", "item_idx").agg(
-        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
-    )
+def rating_pairs(encoded: DataFrame, dictionary: IdDictionary, path: str) -> TiledPairs:
+    """Ratings of each user and item: their number ``weight``, mean ``value`` and ``variance``; kept in ``path``."""
+    summed = [F.count("*").alias("weight"), F.avg("rating").alias("value"), F.var_pop("rating").alias("variance")]
+    return tiled_pairs(encoded, dictionary.n_users, dictionary.n_items, summed, path)
 
 
-def objective(pairs: DataFrame, factors: DataFrame, reg: float) -> float:
+def objective(pairs: TiledPairs, scatter: float, factors: DataFrame, reg: float) -> float:
     """Squared error over all ratings plus ``reg`` times the squares of all vector entries.
 
-    Infinite if any vector is missing or the sum is not finite.
+    ``scatter`` is the part of the error that no model can lower, since ratings of one pair differ.  Infinite if
+    any vector is missing or the sum is not finite.
     """
-    p, q = (
-        factors.where(F.col("side") == side).select(F.col("idx").alias(f"{side}_idx"), F.col("features").alias(f"{side}_vector"))
-        for side in ("user", "item")
-    )
-    norms = factors.agg(F.count_if(F.col("features").isNull()), F.sum(squared_norm("features"))).first()
-    if norms[0]:
+    missing, norms = factors.agg(F.count_if(F.col("features").isNull()), F.sum(squared_norm("features"))).first()
+    if missing:
         return math.inf
-    off = F.col("mean") - dot("user_vector", "item_vector")
-    error = pairs.join(q, "item_idx").join(p, "user_idx").agg(F.sum(F.col("n") * (off * off + F.col("variance")))).first()[0]
-    value = (error or 0.0) + reg * (norms[1] or 0.0)
+    value = squared_error(pairs, factors) + scatter + reg * (norms or 0.0)
     return value if math.isfinite(value) else math.inf
 
 
@@ -79,7 +74,8 @@ def factorize_adaptive(
     spark = encoded.sparkSession
     schedule = schedule or tr.random_schedule(settings.blocks, settings.seed)
     enc, factors = tr.start_run(encoded, dictionary, settings, folder, start)
-    pairs = stored(rating_pairs(enc), f"{folder}/pairs")
+    pairs = rating_pairs(enc, dictionary, f"{folder}/pairs")
+    scatter = pairs.table.agg(F.sum(F.col("weight") * F.col("variance"))).first()[0]
     keys = tr.block_partition_keys(spark, settings.blocks)
     log = []
     while path_exists(spark, f"{folder}/log={len(log):05d}/_SUCCESS"):
@@ -88,14 +84,14 @@ def factorize_adaptive(
         factors = spark.read.parquet(f"{folder}/{log[-1][-1]}")
     else:
         step = first_step or (settings.tau0 + 1) ** -settings.decay
-        log.append(_logged(spark, folder, (0, None, True, objective(pairs, factors, settings.reg), step, "init")))
+        log.append(_logged(spark, folder, (0, None, True, objective(pairs, scatter, factors, settings.reg), step, "init")))
     last = settings.iterations if stop_after is None else min(settings.iterations, stop_after)
     for t in range(len(log), last + 1):
         _, _, _, best, step, vectors = log[-1]
         tried = f"vectors={t:05d}"
         new = tr.next_factors(enc, factors, settings, schedule, t - 1, 0, keys, step=step)
         new = write_and_read(new, f"{folder}/{tried}")
-        found = objective(pairs, new, settings.reg)
+        found = objective(pairs, scatter, new, settings.reg)
         if accepted := math.isfinite(found) and found <= best:
             factors, best, vectors = new, found, tried
         log.append(_logged(spark, folder, (t, step, accepted, best, step * (GROW if accepted else SHRINK), vectors)))

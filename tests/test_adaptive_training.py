@@ -7,7 +7,7 @@ import pytest
 
 from stratafactor.operators import dictionary as dic
 from stratafactor.plans import training as tr
-from stratafactor.plans.adaptive import factorize_adaptive
+from stratafactor.plans.adaptive import factorize_adaptive, objective, rating_pairs
 from stratafactor.plans.training_jobs import train_adaptive
 
 RATINGS = "seq bigint, user_id string, item_id string, rating double"
@@ -82,3 +82,14 @@ def test_resumed_diverged_run_is_repeated_with_other_draws(spark, scratch, itera
         train(settings, f"{scratch}/run/attempt=0")
     run, diverged = tr.until_finite(train, settings, f"{scratch}/run", spark)
     assert diverged == 1 and run.factors.where("features is null").count() == 0
+
+
+def test_objective_weighs_a_pair_by_its_ratings(spark, scratch):
+    rows, ratings = _ratings(spark)
+    ids = dic.id_dictionary(ratings, f"{scratch}/ids")
+    dic.encode_ratings(ratings, ids).write.parquet(f"{scratch}/encoded")
+    pairs = rating_pairs(spark.read.parquet(f"{scratch}/encoded"), ids, f"{scratch}/pairs")
+    scatter = pairs.table.selectExpr("sum(weight * variance)").first()[0]
+    start = tr.initial_factors(tr.index_table(ids), 3, seed=1)
+    vectors = {(r.side, r.id): r.features for r in dic.decode_factors(start, ids).collect()}
+    assert objective(pairs, scatter, start, 0.1) == pytest.approx(_plain_objective(rows, vectors, 0.1), rel=1e-9)
