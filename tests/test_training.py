@@ -210,3 +210,18 @@ def test_ratings_reach_a_gradient_pass_without_null_vectors(spark, monkeypatch):
     start = spark.createDataFrame([("user", 0, 1, [0.1]), ("item", 0, 1, [0.3])], "side string, idx bigint, n bigint, features array<double>")
     sgd.update_factors(ratings, start, F.lit(0), F.lit(0), F.lit(0), 1, n_before=0, decay=0.6, reg=0.1, rank=1)
     assert [r.features for r in seen[0].collect()] == [[0.1], [0.3], []]
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_a_block_that_is_passed_in_parts_ends_with_the_same_vectors(spark, scratch, monkeypatch, blocks):
+    valid = _planted(spark).withColumn("seq", F.expr("case when seq > 20 then seq * 7 % 601 end"))
+    d = dic.id_dictionary(_planted(spark), f"{scratch}/ids")
+    enc = dic.encode_ratings(valid, d)
+    found, sizes, update = [], [], tr.update_factors
+    monkeypatch.setattr(tr, "update_factors", lambda part, *a, **kw: sizes.append(part.count()) or update(part, *a, **kw))
+    for rows in (8_000_000, 50):
+        monkeypatch.setattr(tr, "SORTED_RATINGS", rows)
+        run = tr.factorize(enc, d, tr.Settings(iterations=1, blocks=blocks, rank=2), f"{scratch}/{rows}")
+        found.append(sorted((r.side, r.idx, r.features) for r in run.factors.collect()))
+    assert found[0] == found[1]
+    assert len(sizes) > 2 and sum(sizes[1:]) == sizes[0] and max(sizes[1:]) < sizes[0]
