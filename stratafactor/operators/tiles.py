@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stratafactor.session import path_exists
 
 # Ratings to a tile; one task holds the pairs of a tile.
-TILE_ROWS = 4_000_000
+TILE_ROWS = 2_000_000
 # Pairs of a tile whose vectors are side by side in memory at a time.
 SLICE = 500_000
 

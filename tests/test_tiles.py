@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from stratafactor.operators import dictionary as dic
 from stratafactor.operators import tiles
 from stratafactor.plans import training as tr
+from stratafactor.plans.training_jobs import training_curve_of
+from stratafactor.session import path_exists
 
 ENCODED = "seq bigint, item_idx bigint, user_idx bigint, rating double"
 
@@ -38,3 +40,13 @@ def test_only_vectors_move_when_an_error_is_measured(spark, scratch, monkeypatch
     assert tr.cells_squared_error(again, factors) == pytest.approx(plain, rel=1e-12)
     assert again.table.agg(F.count("*")).first()[0] == sum(1 for v in sums.values() if v)
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("tiles_")]
+
+
+def test_a_training_curve_stores_its_ratings_once_for_all_attempts(spark, scratch):
+    # repeated seqs are samples of their own here
+    rows = [(k % 30, f"u{k % 7}", f"m{k % 5}", float(k % 5 + 1)) for k in range(60)]
+    ratings = spark.createDataFrame(rows, "seq bigint, user_id string, item_id string, rating double")
+    curve = training_curve_of(spark, ratings, scratch, dedupe=False).collect()
+    assert len(curve) == tr.DEFAULT_SETTINGS.iterations + 1
+    assert spark.read.parquet(f"{scratch}/encoded").count() == 60
+    assert not path_exists(spark, f"{scratch}/run/attempt=0/encoded")
