@@ -1,8 +1,9 @@
 """Bringing user vectors up to date while the item vectors of a trained model stay as they are.
 
 With fixed item vectors the training objective is one small ridge regression per user.  Its sums
-of products are plain Spark aggregates, combined before the shuffle, so a user with very many
-ratings costs no task more than one row; only the small linear systems are solved in Python.
+of products are plain Spark aggregates; only the small linear systems are solved in Python.  Ratings go
+to their user with the item's vector before they are added up: most users have few ratings in any one
+task, and their sums of products are many times as wide as a vector.
 """
 
 from __future__ import annotations
@@ -72,6 +73,7 @@ def refresh_user_vectors(
     had = user_vectors.select("user_id", F.lit(True).alias("had"))
     sums = (
         valid.join(item_vectors.select("item_id", "features"), "item_id")
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), F.max(late).alias("late"), *ridge_sums(rank))
         .join(had, "user_id", "left")

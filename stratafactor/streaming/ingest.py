@@ -156,6 +156,8 @@ def user_vectors(
         .select("seq", "user_id", "item_id", "rating", "loaded_at")
         .dropDuplicates(["seq"])
         .join(known, "item_id")
+        # else the sums would travel, which are many times as wide as a vector
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), F.max("loaded_at").alias("last_loaded_at"), *ridge_sums(rank))
     )

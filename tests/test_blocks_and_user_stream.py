@@ -78,3 +78,16 @@ def test_streamed_user_vectors_survive_a_restart(spark, scratch):
         assert (found[user].n_ratings, found[user].last_loaded_at) == (len(own), max(r[5] for r in own))
         assert found[user].features == pytest.approx(np.linalg.solve(Q.T @ Q + 0.01 * np.eye(3), Q.T @ y))
     assert spark.read.parquet(f"{scratch}/out").select(F.countDistinct("batch")).first()[0] == 3
+
+
+def test_stream_sends_vectors_and_no_sums_of_products(spark, scratch, capsys):
+    noon = dt.datetime(2024, 1, 1, 12)
+    rows = [(k, f"u{k % 3}", f"m{k % 2}", 4.0, None, noon, "web") for k in range(12)]
+    spark.createDataFrame(rows, ingest.RATING_FEED_SCHEMA).write.parquet(f"{scratch}/feed")
+    vectors = spark.createDataFrame([("m0", [1.0, 0.5]), ("m1", [0.5, 2.0])], "item_id string, features array<double>")
+    query = ingest.user_vectors(ingest.rating_feed(spark, f"{scratch}/feed"), vectors, f"{scratch}/out", f"{scratch}/checkpoint")
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out.splitlines()
+    sent = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(user_id" in line]
+    assert len(sent) == 1 and "Aggregate" not in sent[0]
